@@ -10,7 +10,7 @@ from keelson.functions.json import (
     parsed,
     row_json,
 )
-from keelson.functions.numeric import mean_as_double, percent_half_up, relative_fall_above, round_half_up, scale_price
+from keelson.functions.numeric import mean_as_double, mean_half_up, percent_half_up, relative_fall_above, round_half_up, scale_price
 from keelson.functions.text import (
     blank_to_label,
     char_length,
@@ -33,6 +33,7 @@ __all__ = [
     "is_weekend",
     "json_object",
     "mean_as_double",
+    "mean_half_up",
     "missing_keys",
     "object_field_text",
     "object_keys",

@@ -31,12 +31,11 @@ def percent_half_up(part: str | Column, total: str | Column, scale: int = 2, pre
     Both inputs are non-negative counts. Integer arithmetic avoids the double
     rounding of a decimal division followed by ``round``. Null when total is 0.
     """
-    p = col_(part).cast("long")
-    t = F.nullif(col_(total).cast("long"), F.lit(0))
+    p = col_(part).cast("decimal(38,0)")
+    t = F.nullif(col_(total).cast("long"), F.lit(0)).cast("decimal(38,0)")
     unit = 10 ** (scale + 2)
-    # floor(unit * p / t + 1/2) == floor((2 * unit * p + t) / (2 * t))
-    scaled = (F.lit(2 * unit) * p + t).cast("decimal(38,0)")
-    q = F.floor(scaled / (F.lit(2) * t).cast("decimal(38,0)"))
+    # floor(unit * p / t + 1/2) == (2 * unit * p + t) div (2 * t)
+    q = F.call_function("div", F.lit(2 * unit) * p + t, F.lit(2) * t)
     return (q.cast("decimal(38,0)") / F.lit(10**scale)).cast(T.DecimalType(precision, scale))
 
 
@@ -54,6 +53,22 @@ def relative_fall_above(before: str | Column, after: str | Column, share: str) -
     return F.when(ok, F.when(b > 0, pos).otherwise(neg))
 
 
+def mean_half_up(c: str | Column, scale: int = 2, precision: int = 10) -> Column:
+    """Mean of the non-null decimals rounded half away from zero, computed exactly.
+
+    The sum is exact; the rounding is an integral division of the scaled sum,
+    so no intermediate decimal rounding can push a value across a half.
+    Null when there is no value.
+    """
+    c = col_(c)
+    unit = 10**scale
+    s = (F.sum(c) * F.lit(unit)).cast("decimal(38,0)")
+    n = F.nullif(F.count(c), F.lit(0)).cast("decimal(38,0)")
+    mag = (F.abs(s) * F.lit(2) + n).cast("decimal(38,0)")
+    whole = F.signum(s).cast("long") * F.call_function("div", mag, (n * F.lit(2)).cast("decimal(38,0)"))
+    return (whole.cast("decimal(38,0)") / F.lit(unit)).cast(T.DecimalType(precision, scale))
+
+
 def mean_as_double(c: str | Column) -> Column:
     """Mean of the non-null values as a double: exact decimal sum, one final division.
 

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.joins import join_lookup
 from keelson.sources.storage import materialize
 
 _PID = "_seq_part"
@@ -68,6 +69,25 @@ def with_ordinal(
     )
 
 
+def with_rank(df: DataFrame, column: str, name: str = "rank", descending: bool = False) -> DataFrame:
+    """``RANK() OVER (ORDER BY column)``: 1 + the number of rows strictly before, ties sharing.
+
+    A window without partition keys would pull every row into one task.
+    Instead the distinct values are counted (a partial aggregate, one row per
+    value), the running count before each value is windowed over that
+    histogram only, and the ranks are joined back; ``df`` itself is never
+    gathered in one place.
+    """
+    hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rank_n"))
+    order = F.col(column).desc() if descending else F.col(column).asc()
+    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(
+        F.col(column).alias("_rank_v"),
+        (F.lit(1) + F.coalesce(F.sum("_rank_n").over(before), F.lit(0))).cast("int").alias(name),
+    )
+    return join_lookup(df, ranks, df[column].eqNullSafe(ranks["_rank_v"]), "inner").drop("_rank_v")
+
+
 def chunk_width(domain: DataFrame, order_col: str, rows_per_chunk: int) -> tuple[int, int]:
     """(lowest value, chunk width) so that chunks of ``order_col`` hold about ``rows_per_chunk`` rows.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from keelson.plans import clinical
+from keelson.plans import clinical, retail
 
 JOBS = {
     "medication_label_positions": clinical.medication_label_positions,
@@ -35,6 +35,40 @@ JOBS = {
     "lab_session_snapshot": clinical.lab_session_snapshot,
     "clinical_reference_check": clinical.clinical_reference_check,
     "clinical_key_check": clinical.clinical_key_check,
+    "order_line_details": retail.order_line_details,
+    "order_left_chain": retail.order_left_chain,
+    "products_with_lines": retail.products_with_lines,
+    "product_category_full": retail.product_category_full,
+    "product_category_cross": retail.product_category_cross,
+    "employee_manager_pairs": retail.employee_manager_pairs,
+    "customers_unshipped_orders": retail.customers_unshipped_orders,
+    "employee_territory_view": retail.employee_territory_view,
+    "employee_hierarchy_levels": retail.employee_hierarchy_levels,
+    "employee_order_rank": retail.employee_order_rank,
+    "order_freight_neighbours": retail.order_freight_neighbours,
+    "customer_freight_neighbours": retail.customer_freight_neighbours,
+    "price_band_summary": retail.price_band_summary,
+    "orders_by_year_quarter": retail.orders_by_year_quarter,
+    "ship_region_volume": retail.ship_region_volume,
+    "titles_union": retail.titles_union,
+    "titles_union_all": retail.titles_union_all,
+    "category_both_kinds": retail.category_both_kinds,
+    "orders_without_undiscounted_lines": retail.orders_without_undiscounted_lines,
+    "stock_status": retail.stock_status,
+    "beverages_products": retail.beverages_products,
+    "top_employee_orders": retail.top_employee_orders,
+    "freight_above_any_usa": retail.freight_above_any_usa,
+    "freight_above_all_usa": retail.freight_above_all_usa,
+    "stock_value_by_category": retail.stock_value_by_category,
+    "product_stock_value": retail.product_stock_value,
+    "contact_name_split": retail.contact_name_split,
+    "customers_name_prefix": retail.customers_name_prefix,
+    "customers_by_title": retail.customers_by_title,
+    "products_outside_categories": retail.products_outside_categories,
+    "orders_year_freight_or_shipped": retail.orders_year_freight_or_shipped,
+    "orders_in_date_range": retail.orders_in_date_range,
+    "order_page": retail.order_page,
+    "distinct_unit_prices": retail.distinct_unit_prices,
 }
 
 # Output columns that hold JSON text and compare by parsed value.
