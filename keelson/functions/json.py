@@ -30,14 +30,18 @@ def is_valid_json(c: str | Column) -> Column:
     return parsed(c).isNotNull()
 
 
+def is_object(c: str | Column) -> Column:
+    """True when the text is valid JSON whose top-level value is an object."""
+    c = col_(c)
+    return parsed(c).isNotNull() & c.rlike(r"^[ \t\n\r]*\{")
+
+
 def object_keys(c: str | Column) -> Column:
     """Top-level keys of a JSON object; an empty list for anything else.
 
     Malformed text, arrays, scalars and null all count as an empty object.
     """
-    v = parsed(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_object, F.json_object_keys(F.to_json(v))).otherwise(F.array().cast("array<string>"))
+    return F.when(is_object(c), F.json_object_keys(col_(c))).otherwise(F.array().cast("array<string>"))
 
 
 def missing_keys(c: str | Column, required: list[str]) -> Column:
@@ -55,6 +59,10 @@ def object_field_text(c: str | Column, field: str) -> Column:
     Null when the text is not a JSON object, the field is absent or holds
     JSON null. Strings come back unquoted; other values as JSON text.
     """
-    v = parsed(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    return F.when(is_object, F.try_variant_get(v, f"$.{field}", "string"))
+    return F.when(is_object(c), F.try_variant_get(parsed(c), f"$.{field}", "string"))
+
+
+def string_field(c: str | Column, field: str) -> Column:
+    """A top-level field of a JSON object when it holds a JSON string; null otherwise."""
+    v = F.variant_get(parsed(c), f"$.{field}", "variant")
+    return F.when(is_object(c) & (F.schema_of_variant(v) == "STRING"), F.try_variant_get(v, "$", "string"))

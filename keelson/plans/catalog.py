@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from keelson.plans import clinical, retail
+from keelson.plans import api, checks, clinical, retail, upkeep
 
 JOBS = {
     "medication_label_positions": clinical.medication_label_positions,
@@ -69,6 +69,31 @@ JOBS = {
     "orders_in_date_range": retail.orders_in_date_range,
     "order_page": retail.order_page,
     "distinct_unit_prices": retail.distinct_unit_prices,
+    "product_upsert": upkeep.product_upsert,
+    "product_merge": upkeep.product_merge,
+    "category_rename": upkeep.category_rename,
+    "category_key_cascade": upkeep.category_key_cascade,
+    "category_delete_cascade": upkeep.category_delete_cascade,
+    "customer_delete_set_null": upkeep.customer_delete_set_null,
+    "view_checked_update": upkeep.view_checked_update,
+    "guarded_category_reprice": upkeep.guarded_category_reprice,
+    "audited_price_update": upkeep.audited_price_update,
+    "conditional_reprice": upkeep.conditional_reprice,
+    "order_ingest_dedupe": upkeep.order_ingest_dedupe,
+    "employee_schema_change": upkeep.employee_schema_change,
+    "order_number_sequence": upkeep.order_number_sequence,
+    "order_lines_load": upkeep.order_lines_load,
+    "order_line_key_check": checks.order_line_key_check,
+    "customer_email_unique_check": checks.customer_email_unique_check,
+    "mandatory_field_check": checks.mandatory_field_check,
+    "reference_check": checks.reference_check,
+    "type_bounds_check": checks.type_bounds_check,
+    "required_fields_report": api.required_fields_report,
+    "email_status_classify": api.email_status_classify,
+    "response_json_keys": api.response_json_keys,
+    "error_message_check": api.error_message_check,
+    "api_outcome_reconcile": api.api_outcome_reconcile,
+    "record_payloads": api.record_payloads,
 }
 
 # Output columns that hold JSON text and compare by parsed value.
