@@ -19,7 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or a folder already set on the context)
-    and makes sure ``DataFrame.checkpoint`` writes there too.
+    and makes sure ``DataFrame.checkpoint`` writes there too. When neither is
+    set, a folder under the session's warehouse directory is used.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -31,9 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # The context appends a random subfolder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-    )
+    # Unset: use the session's warehouse, which a cluster keeps on shared storage.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = f"{warehouse}/_checkpoints"
+    sc.setCheckpointDir(root)
+    return root
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
