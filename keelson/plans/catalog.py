@@ -69,6 +69,7 @@ JOBS = {
     "orders_in_date_range": retail.orders_in_date_range,
     "order_page": retail.order_page,
     "distinct_unit_prices": retail.distinct_unit_prices,
+    "keyset_page": retail.keyset_page,
     "product_upsert": upkeep.product_upsert,
     "product_merge": upkeep.product_merge,
     "category_rename": upkeep.category_rename,

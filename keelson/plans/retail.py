@@ -418,3 +418,14 @@ def order_page(spark: SparkSession, base_dir: str, offset: int = 10, size: int =
 def distinct_unit_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """The distinct list prices of the catalogue (null once if present)."""
     return read_table(spark, base_dir, "products").select("unit_price").distinct()
+
+
+def keyset_page(spark: SparkSession, base_dir: str, after_order_id: int = 10257, size: int = 10) -> DataFrame:
+    """The next ``size`` current orders after a known order id, in order-id order.
+
+    Keyset paging: the key filter reaches the scan and each task keeps only
+    its first ``size`` rows, so a page deep into the table costs the same as
+    the first one (unlike ``OFFSET``).
+    """
+    o = _orders(spark, base_dir).where(F.col("order_id") > after_order_id)
+    return o.orderBy("order_id").limit(size).select("order_id", "customer_id", "order_date", "freight")
