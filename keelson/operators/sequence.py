@@ -22,6 +22,7 @@ _LOCAL = "_seq_local"
 _CHUNK = "_seq_chunk"
 _HAS_PREV = "_seq_has_prev"
 _HAS_NEXT = "_seq_has_next"
+_BIG = "_seq_big"
 
 
 def _default_parts(df: DataFrame) -> int:
@@ -118,21 +119,42 @@ def with_neighbours(
     ``partition_by`` group (null group keys form one group); the first row of
     a group has no previous row and the last no next row.
 
-    The order domain is cut into fixed-width chunks of about
-    ``rows_per_chunk`` rows, and ``lag``/``lead`` run per (group, chunk), so a
-    group holding a third of all rows is still spread over many tasks. Only
-    the first and last row of each (group, chunk) can miss a neighbour; those
-    boundary rows (two per chunk at most) are windowed once more per group to
-    pick up the neighbours from the adjacent non-empty chunks.
-    ``domain`` (default ``df``) supplies the value range for the chunk width;
-    any superset of the order values works, e.g. the raw, undeduplicated input.
+    Groups of at most ``rows_per_chunk`` rows are windowed whole. Larger
+    groups (and the single group when there are no partition keys) are cut
+    into fixed-width chunks of the order key holding about ``rows_per_chunk``
+    rows, and ``lag``/``lead`` run per (group, chunk), so a group holding a
+    third of all rows is still spread over many tasks. Only the first and
+    last row of each chunk of a large group can miss a neighbour; those
+    boundary rows (two per chunk) are windowed once more per group to pick up
+    the neighbours from the adjacent non-empty chunks.
+
+    There can be at most ``rows / rows_per_chunk`` large groups, so their
+    keys are broadcast safely. ``domain`` (default ``df``) supplies the value
+    range for the chunk width; any superset of the order values works, e.g.
+    the raw, undeduplicated input.
     """
     part = list(partition_by or [])
     lo, width = chunk_width(domain if domain is not None else df, order_col, rows_per_chunk)
     chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    if part:
+        big = (
+            df.groupBy(*part)
+            .agg(F.count(F.lit(1)).alias("_seq_n"))
+            .where(F.col("_seq_n") > rows_per_chunk)
+            .select(*[F.col(c).alias(f"_seq_big_{c}") for c in part])
+            .withColumn(_BIG, F.lit(True))
+        )
+        cond = None
+        for c in part:
+            e = df[c].eqNullSafe(big[f"_seq_big_{c}"])
+            cond = e if cond is None else cond & e
+        base = df.join(F.broadcast(big), cond, "left").drop(*[f"_seq_big_{c}" for c in part])
+        base = base.withColumn(_BIG, F.coalesce(F.col(_BIG), F.lit(False)))
+        base = base.withColumn(_CHUNK, F.when(F.col(_BIG), chunk).otherwise(F.lit(0).cast("long")))
+    else:
+        base = df.withColumn(_BIG, F.lit(True)).withColumn(_CHUNK, chunk)
+
     inner = Window.partitionBy(*part, _CHUNK).orderBy(order_col)
-    cols = {_CHUNK: chunk}
-    base = df.withColumns(cols)
     added = {_HAS_PREV: F.lag(F.lit(True)).over(inner).isNotNull(),
              _HAS_NEXT: F.lead(F.lit(True)).over(inner).isNotNull()}
     for v, (prev_name, next_name) in values.items():
@@ -145,6 +167,7 @@ def with_neighbours(
     for v, (prev_name, next_name) in values.items():
         fixes[prev_name] = F.when(F.col(_HAS_PREV), F.col(prev_name)).otherwise(F.lag(v).over(edges))
         fixes[next_name] = F.when(F.col(_HAS_NEXT), F.col(next_name)).otherwise(F.lead(v).over(edges))
-    boundary = base.where(~F.col(_HAS_PREV) | ~F.col(_HAS_NEXT)).withColumns(fixes)
-    interior = base.where(F.col(_HAS_PREV) & F.col(_HAS_NEXT))
-    return interior.unionByName(boundary).drop(_CHUNK, _HAS_PREV, _HAS_NEXT)
+    at_edge = F.col(_BIG) & (~F.col(_HAS_PREV) | ~F.col(_HAS_NEXT))
+    boundary = base.where(at_edge).withColumns(fixes)
+    interior = base.where(~at_edge)
+    return interior.unionByName(boundary).drop(_CHUNK, _HAS_PREV, _HAS_NEXT, _BIG)

@@ -32,3 +32,13 @@ def test_every_job_has_declared_columns(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     for name in ("order_page", "gdm_history_share", "employee_order_rank"):
         assert JOBS[name](spark, base).columns
+
+
+@pytest.mark.parametrize("name", ["order_freight_neighbours", "customer_freight_neighbours"])
+def test_neighbours_with_small_chunks_match_sql(spark, data_root, connections, name):
+    """Force many chunks (and a large-customer path) so boundary stitching is exercised on real rows."""
+    base = os.path.join(data_root, "odd")
+    df = JOBS[name](spark, base, rows_per_chunk=40)
+    got = rows_of_spark(df)
+    expected = rows_of_duckdb(connections["odd"], reference_sql(name), df.columns)
+    assert_same_rows(got, expected)
