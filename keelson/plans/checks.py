@@ -8,7 +8,6 @@ and report the offending values instead of rejecting writes row by row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.operators import duplicate_values, key_violations, length_violations, null_counts, reference_violations
 from keelson.plans.upkeep import RETAIL_REFERENCES
@@ -66,12 +65,3 @@ def type_bounds_check(spark: SparkSession, base_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
-
-def duplicate_participants(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Participants stored more than once in participants, lab results or birth outcomes."""
-    out = None
-    for name in ("participants", "lab_results", "birth_outcomes"):
-        v = key_violations(read_table(spark, base_dir, name), ["participant_id"])
-        v = v.select(F.lit(name).alias("table_name"), "participant_id", "row_count")
-        out = v if out is None else out.unionByName(v)
-    return out

@@ -50,13 +50,16 @@ def read_records(
 
     The schema is always explicit: inference would need a pass over the data
     and could type a column differently from one file set to the next.
-    Malformed lines keep their readable fields and null the rest.
+    Malformed lines keep their readable fields and null the rest; blanks
+    around values are kept as sent, since a blank field is itself a finding.
     """
     if fmt == "csv":
         return (
             spark.read.schema(schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     if fmt == "json":
