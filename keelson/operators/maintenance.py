@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.joins import BROADCAST_MAX_ROWS
 from keelson.operators.sequence import with_ordinal
 
 
@@ -120,8 +121,9 @@ def merge_into(
     keys: list[str],
     when_matched: list[Clause],
     when_not_matched: list[Clause],
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """``MERGE INTO target USING source ON keys``, as one full outer join.
+    """``MERGE INTO target USING source ON keys``.
 
     Presence flags, not key nullness, tell matched from unmatched rows, and
     null keys never match. The first clause whose condition is true decides a
@@ -129,14 +131,46 @@ def merge_into(
     (source). Columns an update does not assign keep their values; columns an
     insert does not assign are null. ``source`` must hold one row per key
     (see :func:`latest_staged`).
+
+    A change feed is usually far smaller than the table it changes. When the
+    source has at most ``broadcast_max_rows`` rows (counted first), it is
+    broadcast: the target is left-joined to it where it lies, and the source
+    rows to insert are those whose key no target row holds (a semi join of the
+    target keys against the broadcast source keys), so the target is never
+    shuffled. Otherwise the merge is one full outer join.
     """
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
-    s = source.withColumn("_in_s", F.lit(True)).alias("s")
+    s_rows = source.withColumn("_in_s", F.lit(True))
     cond = None
     for k in keys:
         c = F.col(f"t.{k}") == F.col(f"s.{k}")
         cond = c if cond is None else cond & c
-    j = t.join(s, cond, "full_outer")
+    if broadcast_max_rows is None or source.count() > broadcast_max_rows:
+        return _apply_clauses(t.join(s_rows.alias("s"), cond, "full_outer"), target, when_matched, when_not_matched)
+
+    in_place = t.join(F.broadcast(s_rows).alias("s"), cond, "left")
+    src_keys = source.select(*keys).where(_all_present(keys))
+    held = target.select(*keys).join(F.broadcast(src_keys), keys, "left_semi").distinct()
+    fresh = source.join(held, keys, "left_anti").withColumn("_in_s", F.lit(True))
+    types = dict(target.dtypes)
+    no_target = source.sparkSession.range(1).select(
+        *[F.lit(None).cast(types[c]).alias(c) for c in target.columns], F.lit(None).cast("boolean").alias("_in_t")
+    )
+    inserts = fresh.alias("s").crossJoin(F.broadcast(no_target).alias("t"))
+    return _apply_clauses(in_place, target, when_matched, []).unionByName(
+        _apply_clauses(inserts, target, when_matched, when_not_matched)
+    )
+
+
+def _all_present(keys: list[str]) -> Column:
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
+
+
+def _apply_clauses(j: DataFrame, target: DataFrame, when_matched: list[Clause], when_not_matched: list[Clause]) -> DataFrame:
+    """Decide each joined row's action from the ordered clauses and project the target columns."""
     in_t = F.col("t._in_t").isNotNull()
     in_s = F.col("s._in_s").isNotNull()
     matched = in_t & in_s
@@ -176,7 +210,13 @@ def merge_into(
     return j.where(keep).select(*[outputs[c].alias(c) for c in target.columns])
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """``INSERT ... ON CONFLICT (keys) DO UPDATE SET c = EXCLUDED.c`` for ``columns``.
 
     New keys are inserted with ``columns`` from the source and other columns
@@ -186,7 +226,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], columns: list[
     ins = dict(vals)
     for k in keys:
         ins[k] = F.col(f"s.{k}")
-    return merge_into(target, source, keys, [Clause("update", None, vals)], [Clause("insert", None, ins)])
+    return merge_into(
+        target, source, keys, [Clause("update", None, vals)], [Clause("insert", None, ins)], broadcast_max_rows
+    )
 
 
 def assert_no_conflicts(conflicts: DataFrame, what: str) -> None:

@@ -180,6 +180,16 @@ def test_upsert_then_merge(spark):
     )
     got = {r.product_id: r for r in merged.collect()}
     assert sorted(got) == [1, 101, 102, 103]
+    full_outer = merge_into(
+        target,
+        staged,
+        ["product_id"],
+        [Clause("delete", s("s.discontinued") == 1),
+         Clause("update", s("s.discontinued") == 0, {"unit_price": s("s.unit_price"), "discontinued": s("s.discontinued")})],
+        [Clause("insert", s("s.discontinued") == 0, {c: s(f"s.{c}") for c in ["product_id", "product_name", "unit_price", "discontinued", "category_id"]})],
+        broadcast_max_rows=None,
+    )
+    assert sorted(map(tuple, full_outer.collect())) == sorted(map(tuple, merged.collect()))
     assert got[101].unit_price == Decimal("19.99") and got[101].product_name == "White bread"
     assert got[101].units_in_stock == 7
     assert got[102].units_in_stock is None
@@ -194,8 +204,9 @@ def test_upsert_then_merge(spark):
 def test_null_keys_never_match(spark):
     target = products(spark, [(None, "ghost", Decimal("1.00"), 1, 0, 1)])
     staged = products(spark, [(None, "other ghost", Decimal("2.00"), 1, 0, 1)])
-    out = upsert(target, staged, ["product_id"], ["product_name"])
-    assert sorted(r.product_name for r in out.collect()) == ["ghost", "other ghost"]
+    for limit in (None, 100):
+        out = upsert(target, staged, ["product_id"], ["product_name"], broadcast_max_rows=limit)
+        assert sorted(r.product_name for r in out.collect()) == ["ghost", "other ghost"]
 
 
 def test_conflicting_staged_rows_fail(spark):

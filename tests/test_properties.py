@@ -52,7 +52,9 @@ def test_upsert_is_idempotent_and_keeps_every_key(spark, target, source):
     s = spark.createDataFrame([(k, v, None) for k, v in source.items()], schema)
     once = upsert(t, s, ["k"], ["v"])
     twice = upsert(once, s, ["k"], ["v"])
+    shuffled = upsert(t, s, ["k"], ["v"], broadcast_max_rows=None)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, shuffled.collect()))
     got = {r.k: (r.v, r.other) for r in once.collect()}
     assert set(got) == set(target) | set(source)
     for k, v in source.items():
