@@ -30,6 +30,7 @@ from keelson.operators.sequence import with_neighbours, with_ordinal
 from keelson.operators.subquery import greater_than_all, greater_than_any, scalar_lookup, top_key_by_count
 from keelson.operators.validation import (
     blank_fields,
+    decimal_fit_violations,
     duplicate_values,
     is_unique_and_filled,
     key_violations,
@@ -52,6 +53,7 @@ __all__ = [
     "cascade_update",
     "checked_view_update",
     "crosstab_counts",
+    "decimal_fit_violations",
     "current_orders",
     "delete_where",
     "drop_column",

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.context import change_time, change_user
 from keelson.operators.joins import BROADCAST_MAX_ROWS
 from keelson.operators.sequence import with_ordinal
 
@@ -382,8 +383,8 @@ def audited_update(
     watch: str,
     new_value: Column,
     where: Column,
-    at,
-    user: str,
+    at=None,
+    user: str | None = None,
     name_col: str | None = None,
     audit_start: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
@@ -391,8 +392,8 @@ def audited_update(
 
     Returns (changed table, audit rows). Audit rows carry an id numbered from
     ``audit_start`` in key order, the key, optional name, old and new value,
-    the change time and the user (both given as literals so two outputs of one
-    change agree).
+    the change time and the user (given as literals so two outputs of one
+    change agree; when omitted, the session's local time and current user).
     """
     hit = _true(where)
     dtype = dict(df.dtypes)[watch]
@@ -412,7 +413,7 @@ def audited_update(
         *([key] + ([name_col] if name_col else [])),
         "old_price",
         "new_price",
-        F.lit(at).cast("timestamp_ntz").alias("change_date"),
-        F.lit(user).alias("user_name"),
+        change_time(at).alias("change_date"),
+        change_user(user).alias("user_name"),
     )
     return changed, log

@@ -115,3 +115,23 @@ def is_unique_and_filled(df: DataFrame, column: str) -> bool:
         F.count_distinct(column).alias("d"),
     ).first()
     return row["n"] == row["nn"] == row["d"]
+
+
+def decimal_fit_violations(
+    table_name: str, df: DataFrame, key_col: str, column: str | Column, name: str, precision: int, scale: int
+) -> DataFrame:
+    """Values that cannot be stored in ``decimal(precision, scale)`` (too large, NaN or infinite).
+
+    A value fits when it is null or converts; digits beyond ``scale`` are
+    rounded, not refused. One row per offending row: table, column, key as
+    text and the value as text.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    as_text = value.cast("string")
+    fits = as_text.try_cast(f"decimal({precision},{scale})").isNotNull()
+    return df.where(value.isNotNull() & ~fits).select(
+        F.lit(table_name).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        F.col(key_col).cast("string").alias("row_key"),
+        as_text.alias("value"),
+    )

@@ -89,6 +89,7 @@ JOBS = {
     "mandatory_field_check": checks.mandatory_field_check,
     "reference_check": checks.reference_check,
     "type_bounds_check": checks.type_bounds_check,
+    "staged_price_fit_check": checks.staged_price_fit_check,
     "required_fields_report": api.required_fields_report,
     "email_status_classify": api.email_status_classify,
     "response_json_keys": api.response_json_keys,

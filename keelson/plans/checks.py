@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.operators import duplicate_values, key_violations, length_violations, null_counts, reference_violations
+from keelson.operators import decimal_fit_violations, duplicate_values, key_violations, length_violations, null_counts, reference_violations
 from keelson.plans.upkeep import RETAIL_REFERENCES
 from keelson.sources import read_table
 
@@ -65,3 +65,13 @@ def type_bounds_check(spark: SparkSession, base_dir: str) -> DataFrame:
         out = part if out is None else out.unionByName(part)
     return out
 
+
+
+def staged_price_fit_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged product prices (single precision) that cannot be stored in the catalogue's decimal(10,2).
+
+    Runs before a merge of the supplier feed: a price of 10^8 or more, NaN or
+    infinity would otherwise make the merge fail half-way through a load.
+    """
+    updates = read_table(spark, base_dir, "product_updates")
+    return decimal_fit_violations("product_updates", updates, "product_id", "unit_price", "unit_price", 10, 2)

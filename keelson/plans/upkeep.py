@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import round_half_up, scale_price
+from keelson.functions.context import change_date
 from keelson.operators import (
     Clause,
     MaintenanceError,
@@ -34,6 +35,7 @@ from keelson.operators import (
     staged_more_than_once,
     update_where,
     upsert,
+    with_defaults,
     with_ordinal,
 )
 from keelson.sources import job_folder, materialize, read_table
@@ -346,9 +348,7 @@ def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -
         start = (existing.agg(F.max("task_id")).first()[0] or 0) + 1
     except Exception:
         start = 1
-    rows = assignments
-    if "assigned_date" not in rows.columns:
-        rows = rows.withColumn("assigned_date", F.current_date())
+    rows = with_defaults(assignments, {"assigned_date": change_date()})
     rows = with_ordinal(
         rows.select("employee_id", "task_name", "assigned_date"),
         [F.col("employee_id").asc(), F.col("task_name").asc()],
