@@ -54,7 +54,14 @@ def order_line_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_left_chain(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every current order with customer contact, employee name, shipper code and each line's product."""
+    """Every current order with customer contact, employee name, shipper code and each line's product.
+
+    The order side (one row per order) is left-joined to customers and
+    employees, where the wholesale account's orders sit on the splittable
+    side. Lines are then inner-joined to it with lines on the splittable side,
+    and orders without lines are added from an anti join against the distinct
+    ordered ids, so no key's lines are piled into one join task.
+    """
     orders = _orders(spark, base_dir).select("order_id", "customer_id", "employee_id", "ship_via")
     customers = read_table(spark, base_dir, "shop_customers").select("customer_id", "contact_name")
     employees = read_table(spark, base_dir, "employees").select(
@@ -62,22 +69,38 @@ def order_left_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     lines = read_table(spark, base_dir, "order_lines").select("order_id", "product_id", "quantity")
     products = read_table(spark, base_dir, "products").select("product_id", "product_name")
-    j = (
+    name = F.when(F.col("_emp"), full_name_lenient("first_name", "last_name")).alias("employee_name")
+    head = (
         orders.join(customers, "customer_id", "left")
         .join(employees, "employee_id", "left")
-        .join(lines, "order_id", "left")
-        .join(products, "product_id", "left")
+        .select("order_id", "contact_name", name, "ship_via")
+    )
+    lined = lines.join(head, "order_id").join(products, "product_id", "left")
+    unlined = head.join(lines.select("order_id").distinct(), "order_id", "left_anti").select(
+        "order_id", F.lit(None).cast("string").alias("product_name"), "contact_name", "employee_name", "ship_via",
+        F.lit(None).cast("int").alias("quantity"),
     )
-    name = F.when(F.col("_emp"), full_name_lenient("first_name", "last_name"))
-    return j.select("order_id", "product_name", "contact_name", name.alias("employee_name"), "ship_via", "quantity")
+    cols = ["order_id", "product_name", "contact_name", "employee_name", "ship_via", "quantity"]
+    return lined.select(*cols).unionByName(unlined.select(*cols))
 
 
 def products_with_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every product with each of its order lines; products never ordered get one row with nulls."""
+    """Every product with each of its order lines; products never ordered get one row with nulls.
+
+    ``products LEFT JOIN lines`` would put all lines of a hot product in one
+    join task (a left outer join can only split its left side). Instead lines
+    are inner-joined to products, with lines on the splittable side, and the
+    products without lines are found against the distinct ordered product ids
+    (a partial aggregate that collapses the hot product first).
+    """
     products = read_table(spark, base_dir, "products").select("product_id", "product_name")
     lines = read_table(spark, base_dir, "order_lines").select("order_id", "product_id", "quantity")
-    j = products.join(lines, "product_id", "left")
-    return j.select("order_id", "product_id", "quantity", "product_name")
+    ordered = lines.join(products, "product_id").select("order_id", "product_id", "quantity", "product_name")
+    used = lines.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    never = products.join(used, "product_id", "left_anti").select(
+        F.lit(None).cast("long").alias("order_id"), "product_id", F.lit(None).cast("int").alias("quantity"), "product_name"
+    )
+    return ordered.unionByName(never)
 
 
 def product_category_full(spark: SparkSession, base_dir: str) -> DataFrame:
