@@ -122,3 +122,35 @@ def test_only_needed_columns_are_read(plans):
 def test_dedupe_limits_rows_before_the_shuffle(plans):
     text = plans["orders_in_date_range"].toString()
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def _reads_raw(node, table: str) -> bool:
+    """Does this subtree feed rows of ``table`` through without aggregating them first?"""
+    stack = [node]
+    while stack:
+        n = stack.pop()
+        name = _name(n)
+        if name in BOUNDING_NODES:
+            continue
+        if name == "FileSourceScanExec" and f"/{table}.parquet" in n.relation().location().toString():
+            return True
+        stack.extend(_children(n))
+    return False
+
+
+def test_largest_table_is_never_on_the_unsplittable_side_of_an_outer_join(plans):
+    """Adaptive execution can split a skewed join partition only on the side an outer join preserves."""
+    offenders = []
+    for job, plan in plans.items():
+        stack = [plan]
+        while stack:
+            n = stack.pop()
+            if _name(n) in ("SortMergeJoinExec", "ShuffledHashJoinExec", "BroadcastHashJoinExec"):
+                kind = n.joinType().toString()
+                left, right = _children(n)[:2]
+                if (kind == "LeftOuter" and _reads_raw(right, "order_lines")) or (
+                    kind == "RightOuter" and _reads_raw(left, "order_lines")
+                ) or (kind == "FullOuter" and (_reads_raw(left, "order_lines") or _reads_raw(right, "order_lines"))):
+                    offenders.append(job)
+            stack.extend(_children(n))
+    assert sorted(set(offenders)) == []
