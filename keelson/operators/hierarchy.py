@@ -2,55 +2,74 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.sources.storage import materialize
 
 
-def hierarchy_levels(
-    df: DataFrame,
-    id_col: str,
-    parent_col: str,
-    level_col: str = "level",
-    num_partitions: int | None = None,
-) -> DataFrame:
+def hierarchy_levels(df: DataFrame, id_col: str, parent_col: str, level_col: str = "level") -> DataFrame:
     """Every row reachable from a root, with its depth below the root.
 
     Roots (null parent) are level 0; a row whose parent is at level n is at
     level n + 1. Rows under an unknown parent, rows on a cycle and everything
     below them are never reached and are omitted. Depth is not capped.
 
-    Breadth-first frontier joins: the child edges are hash-partitioned by
-    parent once and materialized, then each step shuffles only the current
-    frontier to meet them. Every frontier is materialized in the shared
-    checkpoint folder, so lineage stays one step long and a lost executor
-    never forces a replay of earlier levels. A node has one parent, so a node
-    reachable from a root is reached exactly once and the walk ends after the
-    deepest level.
+    Pointer jumping: every unresolved node keeps an ancestor pointer and its
+    distance to it. Each round joins the unresolved nodes to their ancestors'
+    state: a node whose ancestor has a level takes ``distance + level``;
+    otherwise it jumps to its ancestor's ancestor and the distances add up.
+    A pointer thus covers 2^k steps after k rounds, so a tree of any depth
+    resolves in about log2(depth) rounds (not one round per level). The walk
+    stops after a round that resolves nothing, since a pending node that can
+    still reach a root always has a pending node nearer that root which
+    resolves; ceil(log2(rows)) + 1 rounds bound it in any case. A pointer to
+    an id that does not exist drops out at its join.
+    Each round's state is materialized in the shared checkpoint folder, so
+    lineage stays one round long.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.withColumn("_h_key", F.col(id_col))
-    children = materialize(rows.where(F.col(parent_col).isNotNull()).repartition(n, parent_col))
-    frontier = materialize(
-        rows.where(F.col(parent_col).isNull()).withColumn(level_col, F.lit(0)).repartition(n, id_col)
+    nodes = df.select(F.col(id_col).alias("_h_id"), F.col(parent_col).alias("_h_anc"))
+    total = nodes.count()
+    rounds = math.ceil(math.log2(max(total, 2))) + 1
+    root = F.col("_h_anc").isNull()
+    state = materialize(
+        nodes.select(
+            "_h_id",
+            "_h_anc",
+            F.when(root, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("_h_dist"),
+            F.when(root, F.lit(0)).cast("long").alias("_h_level"),
+        )
     )
-    levels = []
-    depth = 0
-    while not frontier.isEmpty():
-        levels.append(frontier)
-        depth += 1
-        step = frontier.select(F.col("_h_key").alias("_h_parent"))
-        frontier = materialize(
-            children.join(step, children[parent_col] == step["_h_parent"], "inner")
-            .drop("_h_parent")
-            .withColumn(level_col, F.lit(depth))
-            .repartition(n, id_col)
+    resolved = state.where(F.col("_h_level").isNotNull()).count()
+    for _ in range(rounds):
+        if resolved == state.count():
+            break
+        pending = state.where(F.col("_h_level").isNull())
+        done = state.where(F.col("_h_level").isNotNull())
+        ahead = state.select(
+            F.col("_h_id").alias("_a_id"),
+            F.col("_h_anc").alias("_a_anc"),
+            F.col("_h_dist").alias("_a_dist"),
+            F.col("_h_level").alias("_a_level"),
         )
-    if not levels:
-        return rows.drop("_h_key").withColumn(level_col, F.lit(None).cast("int")).where(F.lit(False))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.drop("_h_key")
+        reached = F.col("_a_level").isNotNull()
+        stepped = pending.join(ahead, pending["_h_anc"] == ahead["_a_id"], "inner").select(
+            "_h_id",
+            F.when(reached, F.lit(None)).otherwise(F.col("_a_anc")).alias("_h_anc"),
+            F.when(reached, F.col("_h_dist")).otherwise(F.col("_h_dist") + F.col("_a_dist")).alias("_h_dist"),
+            F.when(reached, F.col("_h_dist") + F.col("_a_level")).alias("_h_level"),
+        )
+        state = materialize(done.unionByName(stepped))
+        now = state.where(F.col("_h_level").isNotNull()).count()
+        if now == resolved:
+            # Whenever a pending node can still reach a root, the pending node
+            # nearest that root resolves; a round resolving none leaves only
+            # unreachable nodes.
+            break
+        resolved = now
+    levels = state.where(F.col("_h_level").isNotNull()).select(
+        F.col("_h_id").alias("_lv_id"), F.col("_h_level").cast("int").alias(level_col)
+    )
+    return df.join(levels, df[id_col] == levels["_lv_id"], "inner").drop("_lv_id")

@@ -356,3 +356,11 @@ def test_json_keys_and_validity(spark):
 def test_weekday_names_are_padded(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 6),), (dt.date(2024, 1, 7),)], "d date")
     assert [r.w for r in df.select(weekday_name_padded("d").alias("w")).collect()] == ["saturday ", "sunday   "]
+
+
+def test_hierarchy_resolves_a_very_deep_chain(spark):
+    # A single chain 3000 deep, plus a loop hanging off nothing.
+    rows = [(0, None)] + [(i, i - 1) for i in range(1, 3000)] + [(5000, 5001), (5001, 5000), (5002, 5001)]
+    df = spark.createDataFrame(rows, "id long, boss long")
+    got = {r.id: r.level for r in hierarchy_levels(df, "id", "boss").collect()}
+    assert got == {i: i for i in range(3000)}
