@@ -48,8 +48,8 @@ PATIENT_PAYLOAD = [
 ERROR_FIELDS = ["message", "error", "errorMessage"]
 
 
-
 def is_dietician() -> Column:
+    """True for dietician records; every other record is checked as a patient."""
     return F.col("entity") == "dietician"
 
 

@@ -133,3 +133,17 @@ def test_record_files_round_trip(spark):
         back = read_records(spark, os.path.join(folder, fmt), schema, fmt)
         got = sorted(((r.first_name, r.email) for r in back.collect()), key=repr)
         assert got == sorted(rows, key=repr)
+
+
+def test_category_lookup_fails_on_two_matches_and_is_empty_on_none(spark):
+    from keelson.plans import retail
+    from keelson.sources.schemas import CATEGORIES
+
+    prods = ([_product(1, "5.00", 3, 0, 1), _product(2, "6.00", 3, 0, 2)], PRODUCTS)
+    two = _tables(spark, products=prods, categories=([(1, "Beverages", None, T0), (2, "Beverages", None, T0)], CATEGORIES))
+    with pytest.raises(Exception):
+        retail.beverages_products(spark, two).collect()
+    none = _tables(spark, products=prods, categories=([(1, "beverages", None, T0)], CATEGORIES))
+    assert retail.beverages_products(spark, none).count() == 0
+    one = _tables(spark, products=prods, categories=([(1, "beverages", None, T0), (2, "Beverages", None, T0)], CATEGORIES))
+    assert [r.product_id for r in retail.beverages_products(spark, one).collect()] == [2]
