@@ -81,6 +81,7 @@ JOBS = {
     "audited_price_update": upkeep.audited_price_update,
     "conditional_reprice": upkeep.conditional_reprice,
     "order_ingest_dedupe": upkeep.order_ingest_dedupe,
+    "order_change_log": upkeep.order_change_log,
     "employee_schema_change": upkeep.employee_schema_change,
     "order_number_sequence": upkeep.order_number_sequence,
     "order_lines_load": upkeep.order_lines_load,

@@ -36,6 +36,7 @@ from keelson.operators import (
     update_where,
     upsert,
     with_defaults,
+    with_neighbours,
     with_ordinal,
 )
 from keelson.sources import job_folder, materialize, read_table
@@ -360,3 +361,38 @@ def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -
     per_employee = tasks.groupBy("employee_id").agg(F.count(F.lit(1)).alias("task_count"))
     total = tasks.agg(F.count(F.lit(1)).alias("total_tasks"))
     return per_employee.crossJoin(F.broadcast(total))
+
+
+def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1_000_000) -> DataFrame:
+    """The order feed's own audit trail: each later version of an order beside the one it replaced.
+
+    Exact re-sends count once. Versions of an order are ordered by arrival
+    time; one row per version after the first, with the previous arrival
+    time, shipped date and freight next to the new ones. The previous
+    version is found with the chunked neighbour window, so an order re-sent
+    very many times is still spread over many tasks.
+    """
+    raw = read_table(spark, base_dir, "shop_orders")
+    versions = raw.select("order_id", "loaded_at", "shipped_date", "freight").dropDuplicates().withColumn(
+        "_arrival", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
+    )
+    paired = with_neighbours(
+        versions,
+        "_arrival",
+        {
+            "loaded_at": ("previous_loaded_at", "_next_loaded_at"),
+            "shipped_date": ("old_shipped_date", "_next_shipped_date"),
+            "freight": ("old_freight", "_next_freight"),
+        },
+        partition_by=["order_id"],
+        rows_per_chunk=rows_per_chunk,
+    )
+    return paired.where(F.col("previous_loaded_at").isNotNull()).select(
+        "order_id",
+        "previous_loaded_at",
+        "loaded_at",
+        "old_shipped_date",
+        F.col("shipped_date").alias("new_shipped_date"),
+        "old_freight",
+        F.col("freight").alias("new_freight"),
+    )

@@ -34,11 +34,13 @@ def test_every_job_has_declared_columns(spark, data_root):
         assert JOBS[name](spark, base).columns
 
 
-@pytest.mark.parametrize("name", ["order_freight_neighbours", "customer_freight_neighbours"])
-def test_neighbours_with_small_chunks_match_sql(spark, data_root, connections, name):
-    """Force many chunks (and a large-customer path) so boundary stitching is exercised on real rows."""
+@pytest.mark.parametrize(
+    "name, chunk", [("order_freight_neighbours", 40), ("customer_freight_neighbours", 40), ("order_change_log", 1)]
+)
+def test_neighbours_with_small_chunks_match_sql(spark, data_root, connections, name, chunk):
+    """Force many chunks (and the large-group path) so boundary stitching is exercised on real rows."""
     base = os.path.join(data_root, "odd")
-    df = JOBS[name](spark, base, rows_per_chunk=40)
+    df = JOBS[name](spark, base, rows_per_chunk=chunk)
     got = rows_of_spark(df)
     expected = rows_of_duckdb(connections["odd"], reference_sql(name), df.columns)
     assert_same_rows(got, expected)
