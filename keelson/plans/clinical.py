@@ -31,7 +31,7 @@ from keelson.operators import crosstab_counts, key_violations, orphans, with_bat
 from keelson.operators.joins import join_lookup
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.schemas import PARTICIPANTS
-from keelson.sources.sinks import write_table
+from keelson.sources.sinks import read_routed, write_routed
 
 
 def medication_label_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,19 +253,20 @@ def infant_name_filter(spark: SparkSession, base_dir: str, weight: str = "3.52")
 def infant_json_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load birth outcomes whose sample data is null or valid JSON; quarantine the rest.
 
-    Writes ``accepted`` and ``rejected`` (with a reason) under ``out_dir`` and
-    returns the accepted table as written.
+    One write routes each row to ``birth_outcomes/outcome=accepted`` or
+    ``birth_outcomes/outcome=rejected`` (with the reason) under ``out_dir``;
+    the accepted table is returned as written.
     """
     out_dir = out_dir or job_folder(spark, "infant_json_ingest")
     b = read_table(spark, base_dir, "birth_outcomes")
     ok = F.col("sample_data").isNull() | is_valid_json("sample_data")
-    flagged = b.withColumn("_ok", ok)
-    write_table(flagged.where("_ok").drop("_ok"), f"{out_dir}/accepted")
-    write_table(
-        flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("sample_data is not valid JSON")),
-        f"{out_dir}/rejected",
+    routed = b.select(
+        *b.columns,
+        F.when(~ok, F.lit("sample_data is not valid JSON")).alias("reason"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    return spark.read.schema(b.schema).parquet(f"{out_dir}/accepted")
+    write_routed(routed, f"{out_dir}/birth_outcomes")
+    return read_routed(spark, f"{out_dir}/birth_outcomes", "accepted", b.schema)
 
 
 def participant_batched_copy(
@@ -298,7 +299,6 @@ def participant_batched_copy(
         if done is not None and done["k"] is not None:
             start_key, first_batch, mode = max(after_key, done["k"]), done["b"] + 1, "append"
     rows = with_batches(source.where(F.col("participant_id") > F.lit(start_key)), "participant_id", batch_size, first_batch)
-    rows = materialize(rows)
     rows.write.mode(mode).parquet(target)
     manifest = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.max("participant_id").alias("highest_key")

@@ -41,7 +41,7 @@ from keelson.operators import (
 )
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.schemas import SCHEMAS
-from keelson.sources.sinks import append_rows, write_table
+from keelson.sources.sinks import append_rows, read_routed, write_routed, write_table
 
 PRODUCT_COLUMNS = SCHEMAS["products"].fieldNames()
 
@@ -317,6 +317,8 @@ def order_lines_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
     Exact repeated rows are kept once. Both references are checked against
     the distinct parent keys; rejected lines carry the failed references.
+    One write routes each line to ``lines/outcome=accepted`` or
+    ``lines/outcome=rejected``.
     """
     out = _folder(spark, "order_lines_load", out_dir)
     lines = read_table(spark, base_dir, "order_lines").dropDuplicates()
@@ -329,11 +331,14 @@ def order_lines_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
             F.when(F.col("_p").isNull(), F.lit("order_lines.product_id")),
         )
     )
-    flagged = materialize(j.withColumn("failed_references", failed).drop("_o", "_p"))
     cols = SCHEMAS["order_lines"].fieldNames()
-    write_table(flagged.where(F.size("failed_references") > 0).select(*cols, "failed_references"), f"{out}/rejected")
-    accepted = flagged.where(F.size("failed_references") == 0).select(*cols)
-    return _write_and_read(spark, accepted, f"{out}/accepted")
+    routed = j.select(
+        *cols,
+        failed.alias("failed_references"),
+        F.when(F.size(failed) == 0, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+    write_routed(routed, f"{out}/lines")
+    return read_routed(spark, f"{out}/lines", "accepted", SCHEMAS["order_lines"])
 
 
 def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -> DataFrame:

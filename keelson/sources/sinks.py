@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,3 +30,22 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def write_routed(df: DataFrame, path: str, route: str = "outcome") -> str:
+    """Write every row once, split into ``path/<route>=<value>`` folders by the ``route`` column.
+
+    Accepted rows and their quarantine come out of one pass over the input,
+    so the checks deciding the route are computed once and nothing has to be
+    materialized in between.
+    """
+    df.write.mode("overwrite").partitionBy(route).parquet(path)
+    return path
+
+
+def read_routed(spark: SparkSession, path: str, value: str, schema, route: str = "outcome") -> DataFrame:
+    """The rows written under one route value; empty (with ``schema``) when none were."""
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{route}={value}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -147,3 +147,32 @@ def test_category_lookup_fails_on_two_matches_and_is_empty_on_none(spark):
     assert retail.beverages_products(spark, none).count() == 0
     one = _tables(spark, products=prods, categories=([(1, "beverages", None, T0), (2, "Beverages", None, T0)], CATEGORIES))
     assert [r.product_id for r in retail.beverages_products(spark, one).collect()] == [2]
+
+
+def test_load_routes_every_distinct_line_once(spark, data_root):
+    from keelson.plans import upkeep
+    from keelson.sources import read_table
+    from keelson.sources.schemas import ORDER_LINES
+
+    base = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="load-", dir=spark.conf.get("spark.checkpoint.dir"))
+    accepted = upkeep.order_lines_load(spark, base, out_dir=out)
+    rejected = spark.read.parquet(os.path.join(out, "lines", "outcome=rejected"))
+    assert rejected.where(F.size("failed_references") == 0).count() == 0
+    both = accepted.unionByName(rejected.select(*ORDER_LINES.fieldNames()))
+    distinct_input = read_table(spark, base, "order_lines").distinct()
+    assert both.count() == distinct_input.count()
+    assert both.exceptAll(distinct_input).count() == 0
+
+
+def test_ingest_routes_every_row_once(spark, data_root):
+    from keelson.sources import read_table
+
+    base = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="ingest-", dir=spark.conf.get("spark.checkpoint.dir"))
+    accepted = clinical.infant_json_ingest(spark, base, out_dir=out)
+    rejected = spark.read.parquet(os.path.join(out, "birth_outcomes", "outcome=rejected"))
+    assert rejected.where(F.col("reason").isNull()).count() == 0
+    src = read_table(spark, base, "birth_outcomes")
+    both = accepted.unionByName(rejected.select(*src.columns))
+    assert both.count() == src.count() and both.exceptAll(src).count() == 0
