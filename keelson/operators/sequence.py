@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.operators.joins import join_lookup
+from keelson.operators.joins import BROADCAST_MAX_ROWS
 from keelson.sources.storage import materialize
 
 _PID = "_seq_part"
@@ -70,23 +70,36 @@ def with_ordinal(
     )
 
 
-def with_rank(df: DataFrame, column: str, name: str = "rank", descending: bool = False) -> DataFrame:
+def with_rank(
+    df: DataFrame,
+    column: str,
+    name: str = "rank",
+    descending: bool = False,
+    max_histogram: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """``RANK() OVER (ORDER BY column)``: 1 + the number of rows strictly before, ties sharing.
 
     A window without partition keys would pull every row into one task.
     Instead the distinct values are counted (a partial aggregate, one row per
-    value), the running count before each value is windowed over that
-    histogram only, and the ranks are joined back; ``df`` itself is never
-    gathered in one place.
+    value) and the histogram is materialized and measured. Up to
+    ``max_histogram`` values, the running count before each value is windowed
+    over the histogram alone and broadcast back. Beyond that, every row gets
+    its position from the distributed ordinal and a value's rank is the first
+    position holding it (a grouped minimum joined back), so no step ever
+    gathers more than a bounded set in one task.
     """
-    hist = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rank_n"))
     order = F.col(column).desc() if descending else F.col(column).asc()
-    before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select(
-        F.col(column).alias("_rank_v"),
-        (F.lit(1) + F.coalesce(F.sum("_rank_n").over(before), F.lit(0))).cast("int").alias(name),
-    )
-    return join_lookup(df, ranks, df[column].eqNullSafe(ranks["_rank_v"]), "inner").drop("_rank_v")
+    hist = materialize(df.groupBy(column).agg(F.count(F.lit(1)).alias("_rank_n")))
+    if hist.count() <= max_histogram:
+        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = hist.select(
+            F.col(column).alias("_rank_v"),
+            (F.lit(1) + F.coalesce(F.sum("_rank_n").over(before), F.lit(0))).cast("int").alias(name),
+        )
+        return df.join(F.broadcast(ranks), df[column].eqNullSafe(ranks["_rank_v"]), "inner").drop("_rank_v")
+    numbered = with_ordinal(df.select(column), [order], name="_rank_pos")
+    firsts = numbered.groupBy(F.col(column).alias("_rank_v")).agg(F.min("_rank_pos").cast("int").alias(name))
+    return df.join(firsts, df[column].eqNullSafe(firsts["_rank_v"]), "inner").drop("_rank_v")
 
 
 def chunk_width(domain: DataFrame, order_col: str, rows_per_chunk: int) -> tuple[int, int]:

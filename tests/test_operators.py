@@ -78,9 +78,12 @@ def test_rank_matches_window_rank(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice([None, 1, 2, 2, 3, 5, 5, 5])) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, n long")
-    mine = {r.id: r.rk for r in with_rank(df, "n", name="rk").collect()}
     plain = {r.id: r.rk for r in df.withColumn("rk", F.rank().over(Window.orderBy("n"))).collect()}
-    assert mine == plain
+    plain_desc = {r.id: r.rk for r in df.withColumn("rk", F.rank().over(Window.orderBy(F.col("n").desc()))).collect()}
+    for limit in (1000, 2):  # histogram path and distributed path
+        assert {r.id: r.rk for r in with_rank(df, "n", name="rk", max_histogram=limit).collect()} == plain
+        got_desc = with_rank(df, "n", name="rk", descending=True, max_histogram=limit)
+        assert {r.id: r.rk for r in got_desc.collect()} == plain_desc
 
 
 @pytest.mark.parametrize("rows_per_chunk", [1, 3, 50, 10_000])
