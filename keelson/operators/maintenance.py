@@ -123,6 +123,7 @@ def merge_into(
     when_matched: list[Clause],
     when_not_matched: list[Clause],
     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    check_source: bool = True,
 ) -> DataFrame:
     """``MERGE INTO target USING source ON keys``.
 
@@ -130,8 +131,10 @@ def merge_into(
     null keys never match. The first clause whose condition is true decides a
     row's action; a row no clause takes is left as it was (target) or skipped
     (source). Columns an update does not assign keep their values; columns an
-    insert does not assign are null. ``source`` must hold one row per key
-    (see :func:`latest_staged`).
+    insert does not assign are null. ``source`` must hold one row per
+    non-null key (see :func:`latest_staged`); with ``check_source`` a key
+    held by two source rows fails the merge, since it could change one target
+    row twice.
 
     A change feed is usually far smaller than the table it changes. When the
     source has at most ``broadcast_max_rows`` rows (counted first), it is
@@ -140,6 +143,12 @@ def merge_into(
     target keys against the broadcast source keys), so the target is never
     shuffled. Otherwise the merge is one full outer join.
     """
+    if check_source:
+        repeated = (
+            source.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("source_rows"))
+            .where("source_rows > 1")
+        )
+        assert_no_conflicts(repeated, "merge source holds a key more than once")
     t = target.withColumn("_in_t", F.lit(True)).alias("t")
     s_rows = source.withColumn("_in_s", F.lit(True))
     cond = None
@@ -217,6 +226,7 @@ def upsert(
     keys: list[str],
     columns: list[str],
     broadcast_max_rows: int | None = BROADCAST_MAX_ROWS,
+    check_source: bool = True,
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT (keys) DO UPDATE SET c = EXCLUDED.c`` for ``columns``.
 
@@ -228,7 +238,8 @@ def upsert(
     for k in keys:
         ins[k] = F.col(f"s.{k}")
     return merge_into(
-        target, source, keys, [Clause("update", None, vals)], [Clause("insert", None, ins)], broadcast_max_rows
+        target, source, keys, [Clause("update", None, vals)], [Clause("insert", None, ins)], broadcast_max_rows,
+        check_source,
     )
 
 

@@ -367,3 +367,12 @@ def test_hierarchy_resolves_a_very_deep_chain(spark):
     df = spark.createDataFrame(rows, "id long, boss long")
     got = {r.id: r.level for r in hierarchy_levels(df, "id", "boss").collect()}
     assert got == {i: i for i in range(3000)}
+
+
+def test_merge_refuses_a_source_key_held_twice(spark):
+    target = products(spark, [(1, "a", Decimal("1.00"), 1, 0, 1)])
+    staged = products(spark, [(1, "b", Decimal("2.00"), 1, 0, 1), (1, "c", Decimal("3.00"), 1, 0, 1), (None, "x", None, 1, 0, 1), (None, "y", None, 1, 0, 1)])
+    with pytest.raises(MaintenanceError):
+        upsert(target, staged, ["product_id"], ["product_name"])
+    ok = upsert(target, staged.where("product_name <> 'c'"), ["product_id"], ["product_name"])
+    assert sorted((r.product_id, r.product_name) for r in ok.collect() if r.product_id is not None) == [(1, "b")]
