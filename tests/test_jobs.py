@@ -176,3 +176,16 @@ def test_ingest_routes_every_row_once(spark, data_root):
     src = read_table(spark, base, "birth_outcomes")
     both = accepted.unionByName(rejected.select(*src.columns))
     assert both.count() == src.count() and both.exceptAll(src).count() == 0
+
+
+def test_medication_labels_merge_blank_and_null(spark):
+    from keelson.sources.schemas import LAB_RESULTS
+
+    def lab(pid, med):
+        return (pid, 1, med, 0, None, None, None, None)
+
+    # Made-up lab rows: empty text, null, repeats and a label with stray case and blanks.
+    rows = [lab(1, ""), lab(2, None), lab(3, "Insulin"), lab(3, "Insulin"), lab(4, "No"), lab(5, " insulin ")]
+    base = _tables(spark, lab_results=(rows, LAB_RESULTS))
+    got = {r.medication_cleaned: r.n_position for r in clinical.medication_label_positions(spark, base).collect()}
+    assert got == {"Unknown": 2, "Insulin": 2, "No": 1, " insulin ": 3}
