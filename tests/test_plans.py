@@ -45,8 +45,11 @@ def _is_boundary_filter(node) -> bool:
 def _bounded_below(node) -> bool:
     """Is the input of a single-partition step reduced to a bounded set before it is gathered?
 
-    Bounded: an aggregate (one row per group of a small key), a limit, or the
-    boundary-row filter of the chunked neighbour stitching.
+    Bounded: an aggregate (one row per group of a small key), a limit, the
+    boundary-row filter of the chunked neighbour stitching, or a summary that
+    was materialized and counted before this plan was built (a checkpointed
+    scan; the operators take the gathering path only when that count is
+    within their bound).
     """
     stack = list(_children(node))
     while stack:
@@ -56,6 +59,8 @@ def _bounded_below(node) -> bool:
             return True
         if name == "FilterExec" and _is_boundary_filter(n):
             return True
+        if name == "RDDScanExec":
+            return True
         if name in ("ShuffleExchangeExec", "BroadcastExchangeExec") and "SinglePartition" not in n.outputPartitioning().toString():
             continue
         stack.extend(_children(n))
