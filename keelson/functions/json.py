@@ -10,14 +10,21 @@ from keelson.functions.text import col_
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def json_object(pairs: list[tuple[str, str | Column]]) -> Column:
-    """A JSON object from (key, value) pairs; null values stay as JSON null."""
-    return F.to_json(F.struct(*[col_(v).alias(k) for k, v in pairs]), _KEEP_NULLS)
+def json_object(pairs: list[tuple[str, str | Column]], plain_numbers: list[str] | None = None) -> Column:
+    """A JSON object from (key, value) pairs; null values stay as JSON null.
+
+    Keys listed in ``plain_numbers`` hold short decimals written as plain JSON
+    numbers (2.7 rather than 2.70); use it only for values a double holds
+    exactly in its shortest spelling (up to 15 significant digits).
+    """
+    plain = set(plain_numbers or [])
+    fields = [(col_(v).cast("double") if k in plain else col_(v)).alias(k) for k, v in pairs]
+    return F.to_json(F.struct(*fields), _KEEP_NULLS)
 
 
-def row_json(columns: list[str]) -> Column:
+def row_json(columns: list[str], plain_numbers: list[str] | None = None) -> Column:
     """The listed columns of a row as one JSON object keyed by column name."""
-    return json_object([(c, c) for c in columns])
+    return json_object([(c, c) for c in columns], plain_numbers)
 
 
 def parsed(c: str | Column) -> Column:

@@ -223,7 +223,8 @@ def gdm_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def infant_outcome_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each birth outcome as a JSON object of weight, Apgar scores and fracture flag.
 
-    ``apgar_3_min`` repeats ``apgar_1_min``, as the study's export does.
+    ``apgar_3_min`` repeats ``apgar_1_min``, as the study's export does. The
+    weight (kilograms with two decimals) is written as a plain JSON number.
     """
     b = read_table(spark, base_dir, "birth_outcomes")
     io = json_object(
@@ -232,7 +233,8 @@ def infant_outcome_json(spark: SparkSession, base_dir: str) -> DataFrame:
             ("apgar_1_min", "apgar_1_min"),
             ("apgar_3_min", "apgar_1_min"),
             ("fracture", "birth_injury_fracture"),
-        ]
+        ],
+        plain_numbers=["weight"],
     )
     return b.select("participant_id", io.alias("io_json"))
 
@@ -240,7 +242,7 @@ def infant_outcome_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def infant_row_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each birth outcome row rendered whole as one JSON object."""
     b = read_table(spark, base_dir, "birth_outcomes")
-    return b.select("participant_id", row_json(b.columns).alias("io_json"))
+    return b.select("participant_id", row_json(b.columns, plain_numbers=["birth_weight"]).alias("io_json"))
 
 
 def infant_name_filter(spark: SparkSession, base_dir: str, weight: str = "3.52") -> DataFrame:
