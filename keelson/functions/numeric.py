@@ -70,10 +70,12 @@ def mean_half_up(c: str | Column, scale: int = 2, precision: int = 10) -> Column
 
 
 def mean_as_double(c: str | Column) -> Column:
-    """Mean of the non-null values as a double: exact decimal sum, one final division.
+    """Mean of the non-null decimals as a double, rounded once from an exact quotient.
 
-    Spark's ``avg`` on a decimal keeps only a few extra decimal places; this
-    keeps full double precision. Null when there is no value.
+    The sum is exact and the division is carried out in decimal arithmetic
+    (about twenty decimal places for sums of money-sized decimals) before the
+    single rounding to double. Spark's ``avg`` keeps only four extra decimal
+    places, and dividing a double sum rounds twice. Null when there is no value.
     """
     c = col_(c)
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(F.sum(c), F.count(c)).cast("double")
