@@ -378,8 +378,9 @@ def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1
     very many times is still spread over many tasks.
     """
     raw = read_table(spark, base_dir, "shop_orders")
+    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
     versions = raw.select("order_id", "loaded_at", "shipped_date", "freight").dropDuplicates().withColumn(
-        "_arrival", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', loaded_at)")
+        "_arrival", arrival
     )
     paired = with_neighbours(
         versions,
@@ -391,6 +392,7 @@ def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1
         },
         partition_by=["order_id"],
         rows_per_chunk=rows_per_chunk,
+        domain=raw.select(arrival.alias("_arrival")),
     )
     return paired.where(F.col("previous_loaded_at").isNotNull()).select(
         "order_id",
