@@ -161,14 +161,17 @@ def merge_into(
     in_place = t.join(F.broadcast(s_rows).alias("s"), cond, "left")
     src_keys = source.select(*keys).where(_all_present(keys))
     held = target.select(*keys).join(F.broadcast(src_keys), keys, "left_semi").distinct()
-    fresh = source.join(held, keys, "left_anti").withColumn("_in_s", F.lit(True))
+    fresh = source.join(held, keys, "left_anti").withColumn("_in_s", F.lit(True)).alias("s")
     types = dict(target.dtypes)
-    no_target = source.sparkSession.range(1).select(
-        *[F.lit(None).cast(types[c]).alias(c) for c in target.columns], F.lit(None).cast("boolean").alias("_in_t")
-    )
-    inserts = fresh.alias("s").crossJoin(F.broadcast(no_target).alias("t"))
     return _apply_clauses(in_place, target, when_matched, []).unionByName(
-        _apply_clauses(inserts, target, when_matched, when_not_matched)
+        _apply_clauses(
+            fresh,
+            target,
+            when_matched,
+            when_not_matched,
+            target_col=lambda c: F.lit(None).cast(types[c]),
+            in_target=F.lit(False),
+        )
     )
 
 
@@ -179,9 +182,20 @@ def _all_present(keys: list[str]) -> Column:
     return present
 
 
-def _apply_clauses(j: DataFrame, target: DataFrame, when_matched: list[Clause], when_not_matched: list[Clause]) -> DataFrame:
-    """Decide each joined row's action from the ordered clauses and project the target columns."""
-    in_t = F.col("t._in_t").isNotNull()
+def _apply_clauses(
+    j: DataFrame,
+    target: DataFrame,
+    when_matched: list[Clause],
+    when_not_matched: list[Clause],
+    target_col=lambda c: F.col(f"t.{c}"),
+    in_target: Column | None = None,
+) -> DataFrame:
+    """Decide each joined row's action from the ordered clauses and project the target columns.
+
+    ``target_col`` gives a target column's value in ``j`` (typed nulls for
+    rows that have no target side at all).
+    """
+    in_t = F.col("t._in_t").isNotNull() if in_target is None else in_target
     in_s = F.col("s._in_s").isNotNull()
     matched = in_t & in_s
 
@@ -206,7 +220,7 @@ def _apply_clauses(j: DataFrame, target: DataFrame, when_matched: list[Clause],
     types = dict(target.dtypes)
     outputs = {}
     for c in target.columns:
-        expr = F.col(f"t.{c}")
+        expr = target_col(c)
         for tag, cl in tags:
             if cl.action == "update" and c in cl.values:
                 expr = F.when(F.col("_action") == tag, cl.values[c].cast(types[c])).otherwise(expr)

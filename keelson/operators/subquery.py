@@ -1,7 +1,8 @@
 """Uncorrelated subquery predicates: scalar lookup, IN top-k, ANY and ALL.
 
-Each subquery is reduced to an aggregate of one row (or a key set) first, so
-the outer table is filtered in a single pass against a broadcast of one row.
+Each subquery is reduced to an aggregate of one row (or a key set) first and
+evaluated once as a scalar subquery, so the outer table is filtered in a
+single pass with no join.
 """
 
 from __future__ import annotations
@@ -22,32 +23,29 @@ def scalar_lookup(values: DataFrame, column: str) -> Column:
 def greater_than_any(df: DataFrame, column: str, values: DataFrame, value_col: str) -> DataFrame:
     """Rows whose ``column`` exceeds at least one non-null value (``> ANY``).
 
-    Equivalent to exceeding the minimum; false on an empty or all-null set
-    and for a null ``column``.
+    Equivalent to exceeding the minimum, computed once as a scalar subquery;
+    false on an empty or all-null set and for a null ``column``.
     """
-    low = values.agg(F.min(value_col).alias("_any_min"))
-    return (
-        df.crossJoin(F.broadcast(low))
-        .where(F.col(column) > F.col("_any_min"))
-        .drop("_any_min")
-    )
+    low = values.agg(F.min(value_col)).scalar()
+    return df.where(F.col(column) > low)
 
 
 def greater_than_all(df: DataFrame, column: str, values: DataFrame, value_col: str) -> DataFrame:
     """Rows whose ``column`` exceeds every value (``> ALL``).
 
     True for every row when the set is empty; never true when the set holds
-    a null; otherwise ``column > max``.
+    a null; otherwise ``column > max``. The three figures come from one
+    aggregate, evaluated once as a scalar subquery.
     """
     stats = values.agg(
-        F.count(F.lit(1)).alias("_all_n"),
-        F.count(value_col).alias("_all_nn"),
-        F.max(value_col).alias("_all_max"),
-    )
-    keep = (F.col("_all_n") == 0) | (
-        (F.col("_all_nn") == F.col("_all_n")) & (F.col(column) > F.col("_all_max"))
+        F.struct(
+            F.count(F.lit(1)).alias("n"), F.count(value_col).alias("nn"), F.max(value_col).alias("mx")
+        )
+    ).scalar()
+    keep = (stats.getField("n") == 0) | (
+        (stats.getField("nn") == stats.getField("n")) & (F.col(column) > stats.getField("mx"))
     )
-    return df.crossJoin(F.broadcast(stats)).where(keep).drop("_all_n", "_all_nn", "_all_max")
+    return df.where(keep)
 
 
 def top_key_by_count(df: DataFrame, key: str) -> DataFrame:

@@ -109,11 +109,12 @@ def medication_mix_percent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Medication mix of GDM-diagnosed rows: count and share per stored value, with a group label.
 
     The share divides by a total taken over the aggregated rows (one per
-    distinct value), never over the raw rows.
+    distinct value, evaluated once as a scalar subquery), never over the raw
+    rows.
     """
     lab = read_table(spark, base_dir, "lab_results").where(F.col("diagnosed_gdm") == 1)
     counts = lab.groupBy("insulin_metformnin").agg(F.count(F.lit(1)).alias("no_of_people"))
-    total = counts.agg(F.sum("no_of_people").alias("_total"))
+    total = counts.agg(F.sum("no_of_people")).scalar()
     m = F.col("insulin_metformnin")
     group = (
         F.when(m == "Insulin", "insulin")
@@ -121,11 +122,11 @@ def medication_mix_percent(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(m == "No", "no-medication")
         .otherwise("other")
     )
-    return counts.crossJoin(F.broadcast(total)).select(
+    return counts.select(
         "insulin_metformnin",
         group.alias("medication_group"),
         "no_of_people",
-        percent_half_up("no_of_people", "_total").alias("percentage"),
+        percent_half_up("no_of_people", total).alias("percentage"),
     )
 
 

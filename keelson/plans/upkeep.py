@@ -364,8 +364,8 @@ def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -
     append_rows(rows, tasks_path)
     tasks = spark.read.parquet(tasks_path)
     per_employee = tasks.groupBy("employee_id").agg(F.count(F.lit(1)).alias("task_count"))
-    total = tasks.agg(F.count(F.lit(1)).alias("total_tasks"))
-    return per_employee.crossJoin(F.broadcast(total))
+    total = tasks.agg(F.count(F.lit(1))).scalar()
+    return per_employee.withColumn("total_tasks", total)
 
 
 def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1_000_000) -> DataFrame:
