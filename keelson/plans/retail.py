@@ -42,14 +42,21 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_line_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order lines whose order, product and customer exist, with date, product and company."""
+    """Order lines whose order, product and customer exist, with date, product and company.
+
+    Join order matters because Spark keeps the written order: customers are
+    joined to the (smaller) orders first, so the order lines, the largest
+    table, are shuffled only twice (by order, then by product) instead of
+    once per join.
+    """
     lines = read_table(spark, base_dir, "order_lines").select("order_id", "product_id", "quantity")
     orders = _orders(spark, base_dir).select("order_id", "order_date", "customer_id")
     products = read_table(spark, base_dir, "products").select("product_id", "product_name")
     customers = read_table(spark, base_dir, "shop_customers").select(
         "customer_id", F.col("company_name").alias("customer")
     )
-    j = lines.join(orders, "order_id").join(products, "product_id").join(customers, "customer_id")
+    head = orders.join(customers, "customer_id").select("order_id", "order_date", "customer")
+    j = lines.join(head, "order_id").join(products, "product_id")
     return j.select("order_id", "quantity", "order_date", "product_name", "customer")
 
 

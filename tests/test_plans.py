@@ -159,3 +159,20 @@ def test_largest_table_is_never_on_the_unsplittable_side_of_an_outer_join(plans)
                     offenders.append(job)
             stack.extend(_children(n))
     assert sorted(set(offenders)) == []
+
+
+def test_order_lines_are_shuffled_at_most_twice_for_line_details(spark, data_root):
+    """With no table small enough to broadcast (as at scale), the largest table moves only twice."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _physical(JOBS["order_line_details"](spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    exchanges, stack = 0, [plan]
+    while stack:
+        n = stack.pop()
+        if _name(n) == "ShuffleExchangeExec" and _reads_raw(n, "order_lines"):
+            exchanges += 1
+        stack.extend(_children(n))
+    assert exchanges == 2
