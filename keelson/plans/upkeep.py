@@ -321,10 +321,12 @@ def order_lines_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
     ``lines/outcome=rejected``.
     """
     out = _folder(spark, "order_lines_load", out_dir)
-    lines = read_table(spark, base_dir, "order_lines").dropDuplicates()
+    lines = read_table(spark, base_dir, "order_lines")
     orders = read_table(spark, base_dir, "shop_orders").select("order_id").distinct().withColumn("_o", F.lit(True))
     products = read_table(spark, base_dir, "products").select("product_id").distinct().withColumn("_p", F.lit(True))
-    j = lines.join(orders, "order_id", "left").join(products, "product_id", "left")
+    # Lines leave the order join partitioned by order_id, which already groups
+    # exact repeats together, so dropping them there costs no extra shuffle.
+    j = lines.join(orders, "order_id", "left").dropDuplicates().join(products, "product_id", "left")
     failed = F.array_compact(
         F.array(
             F.when(F.col("_o").isNull(), F.lit("order_lines.order_id")),
