@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import round_half_up, scale_price
@@ -154,17 +154,26 @@ def category_key_cascade(
 def category_delete_cascade(
     spark: SparkSession, base_dir: str, category_id: int = 3, out_dir: str | None = None
 ) -> DataFrame:
-    """Delete a category, its products and their order lines; report row counts before and after."""
+    """Delete a category, its products and their order lines; report row counts before and after.
+
+    Rows are counted while the surviving tables are written (observed
+    metrics on each input and output), so the report costs no extra pass.
+    Tables are written parent first, and each input is first read in full by
+    its own table's write, which is where its observed count comes from.
+    """
     out = _folder(spark, "category_delete_cascade", out_dir)
     names = ("categories", "products", "order_lines")
-    tables = {n: read_table(spark, base_dir, n) for n in names}
+    seen = {n: Observation(f"{n}_before") for n in names}
+    kept = {n: Observation(f"{n}_after") for n in names}
+    tables = {
+        n: read_table(spark, base_dir, n).observe(seen[n], F.count(F.lit(1)).alias("rows")) for n in names
+    }
     refs = [r for r in RETAIL_REFERENCES if r.child in tables and r.parent in tables]
     after = cascade_delete(tables, refs, "categories", F.col("category_id") == category_id)
     counts = []
     for n in names:
-        write_table(after[n], f"{out}/{n}")
-        before_n = tables[n].count()
-        after_n = spark.read.parquet(f"{out}/{n}").count()
+        write_table(after[n].observe(kept[n], F.count(F.lit(1)).alias("rows")), f"{out}/{n}")
+        before_n, after_n = seen[n].get["rows"], kept[n].get["rows"]
         counts.append((n, before_n, after_n, before_n - after_n))
     return spark.createDataFrame(
         counts, "table_name string, rows_before bigint, rows_after bigint, rows_deleted bigint"
