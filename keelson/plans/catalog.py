@@ -61,6 +61,7 @@ JOBS = {
     "freight_above_all_usa": retail.freight_above_all_usa,
     "stock_value_by_category": retail.stock_value_by_category,
     "product_stock_value": retail.product_stock_value,
+    "ordered_product_stock_value": retail.ordered_product_stock_value,
     "contact_name_split": retail.contact_name_split,
     "customers_name_prefix": retail.customers_name_prefix,
     "customers_by_title": retail.customers_by_title,

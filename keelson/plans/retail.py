@@ -459,3 +459,18 @@ def keyset_page(spark: SparkSession, base_dir: str, after_order_id: int = 10257,
     """
     o = _orders(spark, base_dir).where(F.col("order_id") > after_order_id)
     return o.orderBy("order_id").limit(size).select("order_id", "customer_id", "order_date", "freight")
+
+
+def ordered_product_stock_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounded stock value of every product id that appears on order lines; null for ids with no product.
+
+    This is the per-id stock value lookup run for a whole set of requested
+    ids at once: the ids are reduced to their distinct values first (a
+    partial aggregate, so a product on a tenth of all lines is one row), then
+    left-joined to the products.
+    """
+    requested = read_table(spark, base_dir, "order_lines").where(F.col("product_id").isNotNull())
+    ids = requested.select("product_id").distinct()
+    products = read_table(spark, base_dir, "products").select("product_id", "unit_price", "units_in_stock")
+    value = F.round(F.col("unit_price") * F.col("units_in_stock"), 2).cast("decimal(12,2)")
+    return ids.join(products, "product_id", "left").select("product_id", value.alias("total_cost"))
