@@ -270,12 +270,18 @@ def assert_no_conflicts(conflicts: DataFrame, what: str) -> None:
 
 @dataclass(frozen=True)
 class Reference:
-    """A declared reference: ``child.child_col`` points at ``parent.parent_col``."""
+    """A declared reference: ``child.child_col`` points at ``parent.parent_col``.
+
+    ``on_delete`` is what deleting a referenced parent does to the child:
+    ``"cascade"`` deletes the child rows, ``"set_null"`` keeps them with a null
+    reference, ``"restrict"`` refuses the delete.
+    """
 
     child: str
     child_col: str
     parent: str
     parent_col: str
+    on_delete: str = "cascade"
 
     @property
     def name(self) -> str:
@@ -331,11 +337,14 @@ def cascade_update(
 def cascade_delete(
     tables: Mapping[str, DataFrame], refs: list[Reference], table: str, where: Column
 ) -> dict[str, DataFrame]:
-    """``ON DELETE CASCADE``: delete rows of ``table`` and, level by level, their dependants.
+    """Delete rows of ``table`` and apply each reference's delete action, level by level.
 
     References are walked parent first on the driver; the key sets stay
-    distributed. Each level finds removed keys with a semi join and keeps the
-    survivors with an anti join on the distinct removed keys.
+    distributed. For a cascading reference, the removed child rows are found
+    with a semi join and the survivors kept with an anti join on the distinct
+    removed keys, and their own dependants follow. A set-null reference keeps
+    the child rows with a null reference. A restricting reference that still
+    has child rows pointing at a removed key fails the delete (one small job).
     """
     _check_acyclic(refs)
     out = dict(tables)
@@ -350,6 +359,15 @@ def cascade_delete(
             gone_keys = removed[parent].select(F.col(r.parent_col).alias("_gone")).distinct()
             child = out[r.child]
             hit = child.join(gone_keys, child[r.child_col] == gone_keys["_gone"], "left_semi")
+            if r.on_delete == "restrict":
+                if not hit.isEmpty():
+                    raise MaintenanceError(f"delete from {parent} is restricted by {r.name}")
+                continue
+            if r.on_delete == "set_null":
+                out[r.child] = cascade_set_null(child, r.child_col, gone_keys, "_gone")
+                continue
+            if r.on_delete != "cascade":
+                raise ValueError(f"unknown delete action {r.on_delete!r} on {r.name}")
             out[r.child] = child.join(gone_keys, child[r.child_col] == gone_keys["_gone"], "left_anti")
             removed[r.child] = hit if r.child not in removed else removed[r.child].unionByName(hit)
             queue.append(r.child)

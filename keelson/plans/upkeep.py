@@ -24,7 +24,6 @@ from keelson.operators import (
     assert_no_conflicts,
     audited_update,
     cascade_delete,
-    cascade_set_null,
     cascade_update,
     checked_view_update,
     current_orders,
@@ -183,14 +182,13 @@ def category_delete_cascade(
 def customer_delete_set_null(
     spark: SparkSession, base_dir: str, customer_id: str = "GRAND-1", out_dir: str | None = None
 ) -> DataFrame:
-    """Delete a customer and keep its orders with a null customer reference."""
+    """Delete a customer and keep its orders with a null customer reference (``ON DELETE SET NULL``)."""
     out = _folder(spark, "customer_delete_set_null", out_dir)
-    customers = read_table(spark, base_dir, "shop_customers")
-    orders = read_table(spark, base_dir, "shop_orders")
-    hit = F.col("customer_id") == customer_id
-    gone = customers.where(hit).select("customer_id")
-    write_table(customers.where(~F.coalesce(hit, F.lit(False))), f"{out}/shop_customers")
-    return _write_and_read(spark, cascade_set_null(orders, "customer_id", gone, "customer_id"), f"{out}/shop_orders")
+    tables = {n: read_table(spark, base_dir, n) for n in ("shop_customers", "shop_orders")}
+    refs = [Reference("shop_orders", "customer_id", "shop_customers", "customer_id", on_delete="set_null")]
+    after = cascade_delete(tables, refs, "shop_customers", F.col("customer_id") == customer_id)
+    write_table(after["shop_customers"], f"{out}/shop_customers")
+    return _write_and_read(spark, after["shop_orders"], f"{out}/shop_orders")
 
 
 def view_checked_update(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

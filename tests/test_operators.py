@@ -376,3 +376,22 @@ def test_merge_refuses_a_source_key_held_twice(spark):
         upsert(target, staged, ["product_id"], ["product_name"])
     ok = upsert(target, staged.where("product_name <> 'c'"), ["product_id"], ["product_name"])
     assert sorted((r.product_id, r.product_name) for r in ok.collect() if r.product_id is not None) == [(1, "b")]
+
+
+def test_delete_actions_restrict_and_set_null(spark):
+    base = _retail(spark)
+    orders = spark.createDataFrame([(1, 10), (2, 12), (3, None)], "order_id long, product_id long")
+    tables = dict(base, orders=orders)
+    restrict = [Reference("products", "category_id", "categories", "category_id", on_delete="restrict")]
+    with pytest.raises(MaintenanceError):
+        cascade_delete(tables, restrict, "categories", F.col("category_id") == 1)
+    # Category 4 has no products, so the restricted delete goes through.
+    ok = cascade_delete(tables, restrict, "categories", F.col("category_id") == 4)
+    assert sorted(r.category_id for r in ok["categories"].collect()) == [1, 3]
+    refs = [
+        Reference("products", "category_id", "categories", "category_id"),
+        Reference("orders", "product_id", "products", "product_id", on_delete="set_null"),
+    ]
+    out = cascade_delete(tables, refs, "categories", F.col("category_id") == 1)
+    assert sorted(r.product_id for r in out["products"].collect()) == [11, 12]
+    assert {r.order_id: r.product_id for r in out["orders"].collect()} == {1: None, 2: 12, 3: None}
