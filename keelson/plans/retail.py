@@ -316,9 +316,13 @@ def category_both_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_without_undiscounted_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders with no order line at zero discount (``EXCEPT``)."""
-    orders = read_table(spark, base_dir, "shop_orders").select("order_id")
-    zero = read_table(spark, base_dir, "order_lines").where(F.col("discount") == 0).select("order_id")
+    """Orders with no order line at zero discount (``EXCEPT``).
+
+    Both sides are reduced to distinct order ids first (partial aggregates),
+    so only distinct ids, not every zero-discount line, reach the anti join.
+    """
+    orders = read_table(spark, base_dir, "shop_orders").select("order_id").distinct()
+    zero = read_table(spark, base_dir, "order_lines").where(F.col("discount") == 0).select("order_id").distinct()
     return orders.subtract(zero)
 
 
