@@ -308,10 +308,14 @@ def titles_union_all(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_both_kinds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Categories having an in-stock product that is also discontinued (``INTERSECT``)."""
+    """Categories having an in-stock product that is also discontinued (``INTERSECT``).
+
+    The product side is reduced to its distinct category ids (a partial
+    aggregate) before it meets the categories.
+    """
     cats = read_table(spark, base_dir, "categories").select("category_id")
     p = read_table(spark, base_dir, "products")
-    both = p.where((F.col("units_in_stock") > 0) & (F.col("discontinued") == 1)).select("category_id")
+    both = p.where((F.col("units_in_stock") > 0) & (F.col("discontinued") == 1)).select("category_id").distinct()
     return cats.intersect(both).where(F.col("category_id").isNotNull())
 
 
