@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, stream: str =
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The orders table as of the last committed batch: latest row per order over all slices."""
-    changes = spark.read.schema(SHOP_ORDERS).parquet(f"{table_dir}/changes")
+    """The orders table as of the last committed batch: latest row per order over all slices.
+
+    Empty (with the orders schema) before the first batch has been written.
+    """
+    try:
+        changes = spark.read.schema(SHOP_ORDERS).parquet(f"{table_dir}/changes")
+    except AnalysisException:
+        return spark.createDataFrame([], SHOP_ORDERS)
     return current_orders(changes).select(*ORDER_COLUMNS)
 
 

@@ -68,3 +68,12 @@ def test_replayed_batch_is_idempotent(spark):
     upsert_batch(batch, 0, root)
     assert sorted(map(tuple, read_current(spark, root).collect())) == once
     assert read_current(spark, root).agg(F.max("freight")).first()[0] == Decimal("2.00")
+
+
+def test_empty_feed_gives_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    src = os.path.join(root, "feed")
+    spark.createDataFrame([], SHOP_ORDERS).write.parquet(src)
+    start_order_stream(spark, src, os.path.join(root, "orders"), os.path.join(root, "ckpt")).awaitTermination()
+    out = read_current(spark, os.path.join(root, "orders"))
+    assert out.count() == 0 and out.columns == SHOP_ORDERS.fieldNames()
