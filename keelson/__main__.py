@@ -3,10 +3,10 @@
     python -m keelson <job> <tables_dir> [--out PATH] [--show N]
     python -m keelson --list
 
-With ``--out`` the job's result is written as Parquet to PATH; otherwise the
-first N rows are printed. The session is built with the recommended settings
-of :mod:`keelson.session`; ``spark-submit`` settings (master, checkpoint
-folder, memory) take precedence as usual.
+With ``--out`` the job's result is written as Parquet to PATH, which must
+not exist yet; otherwise the first N rows are printed. The session is built
+with the recommended settings of :mod:`keelson.session`; ``spark-submit``
+settings (master, checkpoint folder, memory) take precedence as usual.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = apply_recommended(SparkSession.builder.appName(f"keelson-{args.job}")).getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
         print(f"wrote {args.job} to {args.out}")
     else:
         result.show(args.show, truncate=False)

@@ -287,12 +287,14 @@ def participant_batched_copy(
     manifest (rows and highest key per batch). With ``resume`` and an earlier
     manifest in ``out_dir``, copying restarts after the highest key already
     copied and batch numbers continue, so a restart ends with the same table
-    as an uninterrupted run. Without ``resume`` the target is replaced.
+    as an uninterrupted run. Without ``resume`` the copy goes to a new
+    location (by default a fresh folder per run) and supersedes earlier
+    copies; nothing earlier is deleted.
     """
     out_dir = out_dir or job_folder(spark, "participant_batched_copy")
     target, manifest_path = f"{out_dir}/target", f"{out_dir}/manifest"
     source = read_table(spark, base_dir, "participants")
-    start_key, first_batch, mode = after_key, 0, "overwrite"
+    start_key, first_batch, mode = after_key, 0, "errorifexists"
     if resume:
         try:
             done = spark.read.parquet(manifest_path).agg(

@@ -224,9 +224,7 @@ def guarded_category_reprice(
     candidate = update_where(products, {"unit_price": scale_price("unit_price", "1.1")}, in_cat)
     broken = candidate.where(in_cat & (F.col("unit_price") > F.lit(limit).cast("decimal(10,2)")))
     chosen, n = guarded(products, candidate, broken)
-    spark.createDataFrame([(n, n == 0)], "rows_breaking_guard bigint, applied boolean").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/guard")
+    write_table(spark.createDataFrame([(n, n == 0)], "rows_breaking_guard bigint, applied boolean"), f"{out}/guard")
     return _write_and_read(spark, chosen, f"{out}/products")
 
 

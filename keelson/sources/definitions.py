@@ -1,4 +1,4 @@
-"""Defining, creating, filling and replacing Parquet tables with declared column types."""
+"""Defining, creating and filling Parquet tables with declared column types."""
 
 from __future__ import annotations
 
@@ -50,16 +50,6 @@ def create_table_as(df: DataFrame, path: str, with_data: bool = True) -> str:
     return path
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Drop and recreate the table at ``path`` from ``df`` so a load can be rerun.
-
-    ``df`` must not read from ``path`` itself: Spark refuses to overwrite a
-    table it is reading, so a changed table is computed from another location.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def insert_rows(
     df: DataFrame, path: str, schema: T.StructType, defaults: Mapping[str, Column] | None = None
 ) -> str:

@@ -6,11 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path`` and return the path.
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet at a new location ``path`` and return the path.
 
-    A table is never overwritten while it is being read: callers write a
-    changed table to a new location and switch readers to it.
+    An existing table at ``path`` is an error: a changed table is written to
+    a new location and readers switch to it, so nothing is ever deleted.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -39,7 +39,7 @@ def write_routed(df: DataFrame, path: str, route: str = "outcome") -> str:
     so the checks deciding the route are computed once and nothing has to be
     materialized in between.
     """
-    df.write.mode("overwrite").partitionBy(route).parquet(path)
+    df.write.mode("errorifexists").partitionBy(route).parquet(path)
     return path
 
 

@@ -8,11 +8,13 @@ stored row only when its ``loaded_at`` is later: late and out-of-order records
 are applied by time, never dropped.
 
 Exactly once: the stream's checkpoint records which files belong to which
-batch and which batches committed. A batch that is re-run after a failure
-reads the same files and overwrites its own slice with the same rows, so a
-restart at any point neither loses nor double-applies a record. Each batch
-writes only its own rows; nothing rewrites the whole table per batch.
-``compact`` folds the slices into one base table when they pile up.
+batch and which batches committed, and a batch that is re-run after a
+failure reads the same files. Its rows are appended to its slice again;
+since readers take the latest row per order over all slices, copies of a row
+change nothing, so a restart at any point neither loses a record nor applies
+one twice, and nothing is ever deleted. Each batch writes only its own rows;
+nothing rewrites the whole table per batch. ``compact`` writes the folded
+table to a new location when the slices pile up.
 """
 
 from __future__ import annotations
@@ -32,13 +34,13 @@ ORDER_COLUMNS = SHOP_ORDERS.fieldNames()
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, stream: str = "main") -> None:
-    """Write one micro-batch's latest row per order as the batch's slice.
+    """Append one micro-batch's latest row per order to the batch's slice.
 
-    The slice is named by the stream and batch id, so re-running a batch
-    overwrites exactly its own earlier output.
+    The slice is named by the stream and batch id; a re-run batch appends
+    the same rows again, which readers collapse.
     """
     latest = current_orders(batch.select(*ORDER_COLUMNS))
-    latest.write.mode("overwrite").parquet(f"{table_dir}/changes/stream={stream}/batch_id={batch_id}")
+    latest.write.mode("append").parquet(f"{table_dir}/changes/stream={stream}/batch_id={batch_id}")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -54,8 +56,8 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str, target: str) -> DataFrame:
-    """Write the current table as one base table at ``target`` and return it."""
-    read_current(spark, table_dir).write.mode("overwrite").parquet(target)
+    """Write the current table as one table at a new location ``target`` and return it."""
+    read_current(spark, table_dir).write.mode("errorifexists").parquet(target)
     return spark.read.schema(SHOP_ORDERS).parquet(target)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from keelson.functions.context import change_date, change_time, change_user
 from keelson.operators import decimal_fit_violations
-from keelson.sources.definitions import conform, create_table, create_table_as, insert_rows, replace_table, values
+from keelson.sources.definitions import conform, create_table, create_table_as, insert_rows, values
 
 TASKS = T.StructType(
     [
@@ -29,7 +29,7 @@ def _folder(spark):
     return tempfile.mkdtemp(prefix="defs-", dir=spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_create_insert_and_replace(spark):
+def test_create_and_insert(spark):
     path = os.path.join(_folder(spark), "employee_tasks")
     create_table(spark, path, TASKS)
     create_table(spark, path, TASKS)  # exists already: left as it is
@@ -44,8 +44,6 @@ def test_create_insert_and_replace(spark):
     assert got == {1: (7, "Call", today), 2: (8, None, today), 3: (9, "Visit", None)}
     with pytest.raises(Exception):
         create_table(spark, path, TASKS, if_not_exists=False)
-    replace_table(values(spark, [(5, 1, "Only", today)], TASKS), path)
-    assert [r.task_id for r in spark.read.parquet(path).collect()] == [5]
 
 
 def test_create_table_as_can_copy_only_the_schema(spark):

@@ -60,7 +60,7 @@ def test_restart_from_checkpoint_does_not_reapply(spark):
     assert read_current(spark, table).count() == 39
 
 
-def test_replayed_batch_is_idempotent(spark):
+def test_replayed_batch_changes_nothing(spark):
     root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
     batch = spark.createDataFrame([_order(1, 1, "1.00"), _order(1, 2, "2.00")], SHOP_ORDERS)
     upsert_batch(batch, 0, root)
