@@ -23,6 +23,7 @@ _CHUNK = "_seq_chunk"
 _HAS_PREV = "_seq_has_prev"
 _HAS_NEXT = "_seq_has_next"
 _BIG = "_seq_big"
+_SUB = "_seq_sub"
 
 
 def _default_parts(df: DataFrame) -> int:
@@ -141,14 +142,18 @@ def with_neighbours(
     boundary rows (two per chunk) are windowed once more per group to pick up
     the neighbours from the adjacent non-empty chunks.
 
-    There can be at most ``rows / rows_per_chunk`` large groups, so their
-    keys are broadcast safely. ``domain`` (default ``df``) supplies the value
+    A chunk that still holds more than twice ``rows_per_chunk`` rows (keys
+    bunched in a dense run) is cut again with a width taken from its own row
+    count and key span. There can be at most ``rows / rows_per_chunk`` large groups and
+    ``rows / (2 * rows_per_chunk)`` overfull chunks, so both lists are
+    broadcast safely. ``domain`` (default ``df``) supplies the value
     range for the chunk width; any superset of the order values works, e.g.
     the raw, undeduplicated input.
     """
     part = list(partition_by or [])
     lo, width = chunk_width(domain if domain is not None else df, order_col, rows_per_chunk)
-    chunk = F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    # Integral division keeps chunk numbers exact for keys of any size.
+    chunk = F.call_function("div", F.col(order_col).cast("long") - F.lit(lo), F.lit(width).cast("long"))
     if part:
         big = (
             df.groupBy(*part)
@@ -167,7 +172,40 @@ def with_neighbours(
     else:
         base = df.withColumn(_BIG, F.lit(True)).withColumn(_CHUNK, chunk)
 
-    inner = Window.partitionBy(*part, _CHUNK).orderBy(order_col)
+    # Split chunks that came out overfull (a dense run of keys) with a finer
+    # width taken from their own row count and key span. At most
+    # rows / (2 * rows_per_chunk) chunks can be overfull, so their list is
+    # broadcast safely.
+    key = F.col(order_col).cast("long")
+    over = (
+        base.where(F.col(_BIG))
+        .groupBy(*part, _CHUNK)
+        .agg(F.count(F.lit(1)).alias("_seq_n"), F.min(key).alias("_seq_lo"), F.max(key).alias("_seq_hi"))
+        .where(F.col("_seq_n") > 2 * rows_per_chunk)
+        .select(
+            *[F.col(c).alias(f"_seq_ov_{c}") for c in part],
+            F.col(_CHUNK).alias("_seq_ov_chunk"),
+            "_seq_lo",
+            F.ceil(
+                (F.col("_seq_hi") - F.col("_seq_lo") + 1).cast("decimal(38,0)") * F.lit(rows_per_chunk) / F.col("_seq_n")
+            )
+            .cast("long")
+            .alias("_seq_sub_width"),
+        )
+    )
+    cond = base[_CHUNK] == over["_seq_ov_chunk"]
+    for c in part:
+        cond = cond & base[c].eqNullSafe(over[f"_seq_ov_{c}"])
+    base = base.join(F.broadcast(over), cond, "left")
+    base = base.withColumn(
+        _SUB,
+        F.when(
+            F.col("_seq_sub_width").isNotNull(),
+            F.call_function("div", key - F.col("_seq_lo"), F.col("_seq_sub_width")),
+        ).otherwise(F.lit(0).cast("long")),
+    ).drop("_seq_ov_chunk", "_seq_lo", "_seq_sub_width", *[f"_seq_ov_{c}" for c in part])
+
+    inner = Window.partitionBy(*part, _CHUNK, _SUB).orderBy(order_col)
     added = {_HAS_PREV: F.lag(F.lit(True)).over(inner).isNotNull(),
              _HAS_NEXT: F.lead(F.lit(True)).over(inner).isNotNull()}
     for v, (prev_name, next_name) in values.items():
@@ -175,7 +213,7 @@ def with_neighbours(
         added[next_name] = F.lead(v).over(inner)
     base = base.withColumns(added)
 
-    edges = Window.partitionBy(*part).orderBy(_CHUNK, order_col)
+    edges = Window.partitionBy(*part).orderBy(_CHUNK, _SUB, order_col)
     fixes = {}
     for v, (prev_name, next_name) in values.items():
         fixes[prev_name] = F.when(F.col(_HAS_PREV), F.col(prev_name)).otherwise(F.lag(v).over(edges))
@@ -183,4 +221,4 @@ def with_neighbours(
     at_edge = F.col(_BIG) & (~F.col(_HAS_PREV) | ~F.col(_HAS_NEXT))
     boundary = base.where(at_edge).withColumns(fixes)
     interior = base.where(~at_edge)
-    return interior.unionByName(boundary).drop(_CHUNK, _HAS_PREV, _HAS_NEXT, _BIG)
+    return interior.unionByName(boundary).drop(_CHUNK, _SUB, _HAS_PREV, _HAS_NEXT, _BIG)

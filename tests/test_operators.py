@@ -395,3 +395,16 @@ def test_delete_actions_restrict_and_set_null(spark):
     out = cascade_delete(tables, refs, "categories", F.col("category_id") == 1)
     assert sorted(r.product_id for r in out["products"].collect()) == [11, 12]
     assert {r.order_id: r.product_id for r in out["orders"].collect()} == {1: None, 2: 12, 3: None}
+
+
+@pytest.mark.parametrize("part", [None, ["g"]])
+def test_neighbours_split_a_dense_run_of_keys(spark, part):
+    # Sparse keys over a wide range plus one dense burst of 600 consecutive keys.
+    ids = list(range(0, 1_000_000, 5000)) + list(range(500_000, 500_600))
+    rows = [(i, "HOT" if i % 2 else None, i % 13) for i in sorted(set(ids))]
+    df = spark.createDataFrame(rows, "id long, g string, v long")
+    got = with_neighbours(df, "id", {"v": ("p", "n")}, partition_by=part, rows_per_chunk=20)
+    w = Window.partitionBy(*(part or [])).orderBy("id")
+    want = df.withColumn("p", F.lag("v").over(w)).withColumn("n", F.lead("v").over(w))
+    cols = ["id", "p", "n"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
