@@ -99,3 +99,22 @@ def test_batches_cover_each_row_once(spark, keys, size):
     ordered = [sorted(per_batch[b]) for b in sorted(per_batch)]
     assert [k for batch in ordered for k in batch] == sorted(keys)
     assert all(len(b) == size for b in ordered[:-1])
+
+
+@SETTINGS
+@given(
+    spread=st.lists(st.integers(0, 10_000_000), max_size=60, unique=True),
+    burst_start=st.integers(0, 10_000_000),
+    burst=st.integers(1, 120),
+    chunk=st.integers(min_value=1, max_value=15),
+)
+def test_neighbours_with_a_dense_burst_equal_plain_window(spark, spread, burst_start, burst, chunk):
+    keys = sorted(set(spread) | set(range(burst_start, burst_start + burst)))
+    data = [(k, "HOT" if k % 3 else None, k % 11) for k in keys]
+    df = spark.createDataFrame(data, "id long, g string, v long")
+    for part in (None, ["g"]):
+        got = with_neighbours(df, "id", {"v": ("p", "n")}, partition_by=part, rows_per_chunk=chunk)
+        w = Window.partitionBy(*(part or [])).orderBy("id")
+        want = df.withColumn("p", F.lag("v").over(w)).withColumn("n", F.lead("v").over(w))
+        cols = ["id", "p", "n"]
+        assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
