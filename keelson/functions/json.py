@@ -37,39 +37,46 @@ def is_valid_json(c: str | Column) -> Column:
     return parsed(c).isNotNull()
 
 
-def is_object(c: str | Column) -> Column:
-    """True when the text is valid JSON whose top-level value is an object."""
+def is_object(c: str | Column, v: Column | None = None) -> Column:
+    """True when the text is valid JSON whose top-level value is an object.
+
+    ``v`` is the text already parsed with :func:`parsed`; pass it to parse a
+    value once when several checks read it.
+    """
     c = col_(c)
-    return parsed(c).isNotNull() & c.rlike(r"^[ \t\n\r]*\{")
+    v = parsed(c) if v is None else v
+    return v.isNotNull() & c.rlike(r"^[ \t\n\r]*\{")
 
 
-def object_keys(c: str | Column) -> Column:
+def object_keys(c: str | Column, v: Column | None = None) -> Column:
     """Top-level keys of a JSON object; an empty list for anything else.
 
     Malformed text, arrays, scalars and null all count as an empty object.
     """
-    return F.when(is_object(c), F.json_object_keys(col_(c))).otherwise(F.array().cast("array<string>"))
+    return F.when(is_object(c, v), F.json_object_keys(col_(c))).otherwise(F.array().cast("array<string>"))
 
 
-def missing_keys(c: str | Column, required: list[str]) -> Column:
+def missing_keys(c: str | Column, required: list[str], v: Column | None = None) -> Column:
     """Required keys absent from the JSON object, in the listed order.
 
     A key holding JSON null is present.
     """
     req = F.array(*[F.lit(k) for k in required])
-    return F.array_except(req, object_keys(c))
+    return F.array_except(req, object_keys(c, v))
 
 
-def object_field_text(c: str | Column, field: str) -> Column:
+def object_field_text(c: str | Column, field: str, v: Column | None = None) -> Column:
     """Text of a top-level field of a JSON object.
 
     Null when the text is not a JSON object, the field is absent or holds
     JSON null. Strings come back unquoted; other values as JSON text.
     """
-    return F.when(is_object(c), F.try_variant_get(parsed(c), f"$.{field}", "string"))
+    v = parsed(c) if v is None else v
+    return F.when(is_object(c, v), F.try_variant_get(v, f"$.{field}", "string"))
 
 
-def string_field(c: str | Column, field: str) -> Column:
+def string_field(c: str | Column, field: str, v: Column | None = None) -> Column:
     """A top-level field of a JSON object when it holds a JSON string; null otherwise."""
-    v = F.variant_get(parsed(c), f"$.{field}", "variant")
-    return F.when(is_object(c) & (F.schema_of_variant(v) == "STRING"), F.try_variant_get(v, "$", "string"))
+    v = parsed(c) if v is None else v
+    inner = F.variant_get(v, f"$.{field}", "variant")
+    return F.when(is_object(c, v) & (F.schema_of_variant(inner) == "STRING"), F.try_variant_get(inner, "$", "string"))

@@ -57,6 +57,14 @@ def _exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_exchanges")
 
 
+def _with_body(x: DataFrame) -> DataFrame:
+    """Parse each response body once; the checks below all read the parsed value."""
+    return x.withColumn("_body", parsed("response_body"))
+
+
+BODY = "_body"
+
+
 def missing_required() -> Column:
     """Blank required fields of the record's entity, in the listed order."""
     return F.when(is_dietician(), blank_fields(DIETICIAN_FIELDS)).otherwise(blank_fields(PATIENT_FIELDS))
@@ -84,9 +92,10 @@ def email_status_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_json_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Created-record responses: required keys missing from the body, in the listed order."""
-    x = _exchanges(spark, base_dir).where(F.col("response_status") == 201)
-    missing = F.when(is_dietician(), missing_keys("response_body", DIETICIAN_RESPONSE_KEYS)).otherwise(
-        missing_keys("response_body", PATIENT_RESPONSE_KEYS)
+    x = _with_body(_exchanges(spark, base_dir).where(F.col("response_status") == 201))
+    body = F.col(BODY)
+    missing = F.when(is_dietician(), missing_keys("response_body", DIETICIAN_RESPONSE_KEYS, body)).otherwise(
+        missing_keys("response_body", PATIENT_RESPONSE_KEYS, body)
     )
     return x.select("record_id", missing.alias("missing_keys")).withColumn(
         "keys_ok", F.size("missing_keys") == 0
@@ -94,14 +103,15 @@ def response_json_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_message() -> Column:
-    """First non-empty string among the body's message fields; empty text if none."""
-    picks = [F.nullif(string_field("response_body", f), F.lit("")) for f in ERROR_FIELDS]
+    """First non-empty string among the body's message fields; empty text if none (reads the parsed body)."""
+    picks = [F.nullif(string_field("response_body", f, F.col(BODY)), F.lit("")) for f in ERROR_FIELDS]
     return F.coalesce(*picks, F.lit(""))
 
 
 def error_message_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests: does the response carry a meaningful error message?"""
-    x = _exchanges(spark, base_dir).where(F.col("response_status") != 201).withColumn("error_message", error_message())
+    x = _with_body(_exchanges(spark, base_dir).where(F.col("response_status") != 201))
+    x = x.withColumn("error_message", error_message())
     msg = F.col("error_message")
     ok = F.when(is_dietician(), ~is_blank(msg)).otherwise(
         F.lower(msg).contains(F.lower(F.col("expected_message")))
@@ -112,12 +122,12 @@ def error_message_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def api_outcome_reconcile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each stored response with its expectation; write pass/fail counts per test type and entity."""
     out = out_dir or job_folder(spark, "api_outcome_reconcile")
-    x = _exchanges(spark, base_dir)
-    body = parsed("response_body")
+    x = _with_body(_exchanges(spark, base_dir))
+    body = F.col(BODY)
     id_value = F.when(
         is_dietician(), F.try_variant_get(body, "$.id", "string")
     ).otherwise(F.try_variant_get(body, "$.patientId", "string"))
-    id_ok = F.when(F.col("response_status") == 201, is_object("response_body") & id_value.isNotNull()).otherwise(
+    id_ok = F.when(F.col("response_status") == 201, is_object("response_body", body) & id_value.isNotNull()).otherwise(
         F.lit(True)
     )
     checks = x.select(

@@ -22,6 +22,7 @@ from keelson.functions import (
     json_object,
     mean_as_double,
     object_field_text,
+    parsed,
     percent_half_up,
     position_ci,
     relative_fall_above,
@@ -250,7 +251,9 @@ def infant_row_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def infant_name_filter(spark: SparkSession, base_dir: str, weight: str = "3.52") -> DataFrame:
     """Names in the JSON sample data of births weighing exactly ``weight`` kg."""
     b = read_table(spark, base_dir, "birth_outcomes").where(F.col("birth_weight") == F.lit(weight).cast("decimal(4,2)"))
-    named = b.select(object_field_text("sample_data", "name").alias("name"), "birth_weight")
+    named = b.withColumn("_data", parsed("sample_data")).select(
+        object_field_text("sample_data", "name", F.col("_data")).alias("name"), "birth_weight"
+    )
     return named.where(F.col("name").isNotNull())
 
 
