@@ -176,3 +176,8 @@ def test_order_lines_are_shuffled_at_most_twice_for_line_details(spark, data_roo
             exchanges += 1
         stack.extend(_children(n))
     assert exchanges == 2
+
+
+def test_json_bodies_are_parsed_once_per_row(plans):
+    jobs = ["response_json_keys", "error_message_check", "api_outcome_reconcile", "infant_name_filter"]
+    assert {j: plans[j].toString().count("parseJson") for j in jobs} == {j: 1 for j in jobs}
