@@ -189,3 +189,14 @@ def test_medication_labels_merge_blank_and_null(spark):
     base = _tables(spark, lab_results=(rows, LAB_RESULTS))
     got = {r.medication_cleaned: r.n_position for r in clinical.medication_label_positions(spark, base).collect()}
     assert got == {"Unknown": 2, "Insulin": 2, "No": 1, " insulin ": 3}
+
+
+def test_keyset_and_offset_paging_agree(spark, data_root):
+    from keelson.plans import retail
+
+    base = os.path.join(data_root, "odd")
+    first = retail.order_page(spark, base, offset=0, size=10).orderBy("position").collect()
+    second = retail.order_page(spark, base, offset=10, size=10).orderBy("position").collect()
+    after = retail.keyset_page(spark, base, after_order_id=first[-1].order_id, size=10).collect()
+    assert [r.position for r in second] == list(range(11, 21))
+    assert [r.order_id for r in after] == [r.order_id for r in second]
