@@ -29,7 +29,7 @@ def path_of(url: Column) -> Column:
 def plain_form(url: Column) -> Column:
     """The url a page redirects to by common custom: https, no fragment, no tracking parameters, no final slash."""
     bare = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), TRACKING, "")
-    query = F.regexp_extract(bare, r"(?s)(\?.*?)[?&]*$", 1)
+    query = F.regexp_extract(bare, r"(?s)(\?.+?)&*$", 1)
     return F.concat(F.lit("https://"), host_of(bare), F.regexp_replace(path_of(bare), "/+$", ""), query)
 
 
