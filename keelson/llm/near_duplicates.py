@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelson.llm.components import connected_components
 from keelson.llm.shingles import shingle_set
 from keelson.llm.storage import written
+from keelson.operators.joins import join_lookup
 
 BUCKETS = 128
 MANTISSA_BITS = 10
@@ -21,6 +22,8 @@ BANDS = BUCKETS // BAND_REGISTERS
 # Sets of up to twice as many shingles are compared whole inside buckets, larger ones by samples of at least so many.
 SAMPLE = 2048
 MOST = np.uint64(2**64 - 1)
+# Up to so many ids (a few MB) are sent to the texts; beyond, texts move to the ids.
+LISTED_IDS = 1_000_000
 # Two registers of different minima agree in leading zeros (1 in 3) and in all mantissa bits.
 CHANCE_MATCH = 1 / 3 / 2**MANTISSA_BITS
 
@@ -106,7 +109,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFram
 def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` of their union."""
     ends = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = written(docs.select(F.col(id_col).alias("a"), F.col(text_col).alias("t")).join(ends, "a", "left_semi"), "texts")
+    texts = written(join_lookup(docs.select(F.col(id_col).alias("a"), F.col(text_col).alias("t")), ends, "a", "left_semi", LISTED_IDS), "texts")
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -140,7 +143,7 @@ def _samples(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, widt
         sets = (shingle_set(text, width) for text in texts)
         return pd.Series([s[s <= MOST >> np.uint64(_level(len(s)))].tobytes() for s in sets])
 
-    wanted = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("t")).join(nodes, "node", "left_semi")
+    wanted = join_lookup(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("t")), nodes, "node", "left_semi", LISTED_IDS)
     return wanted.select("node", sample("t").alias("hashes"))
 
 
@@ -163,22 +166,52 @@ def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
     return out
 
 
-def _across(members: DataFrame, percent: int, block: int) -> DataFrame:
-    """Links between different components inside buckets, found block against block.
+def _in_blocks(members: DataFrame, block: int, *columns: str) -> DataFrame:
+    """Members of each bucket by pairs of blocks ``x`` and ``y``.
 
-    ``members`` holds ``key``, ``size`` (of the bucket), ``node``, ``component``,
-    ``n_shingles`` and ``hashes``. A bucket of more than ``block`` members is cut
-    into blocks, and each two blocks meet in a group of their own, so that no task
-    gets more than two blocks at once. Returns ``a``, ``b`` and ``sure``: sets
-    compared whole are decided here, and one link then stands for all between two
-    components; sets compared by samples come out when five standard errors
-    leave room for a link.
+    A bucket of more than ``block`` members is cut into blocks, and each two
+    blocks meet on their own, so that no comparison holds more than two blocks.
     """
     blocks = F.ceil(F.col("size") / block)
     dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    columns = ["node", "component", "n_shingles", "hashes"]
-    dealt = dealt.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), *columns)
+    return dealt.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", *columns)
+
+
+def _hopeful(members: DataFrame, similarity: float, block: int, rows: int = 5000) -> DataFrame:
+    """``key`` and ``node`` of the members whose sketch leaves room for a link into another component of the bucket.
+
+    About ``rows`` rows, of many small buckets or one pair of blocks, are looked at together.
+    """
+    dealt = written(_in_blocks(members, block, "component", "n_shingles", "sketch"), "sketched")
+    groups = max(1, dealt.count() // rows)
+
+    def hopeful(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["key", "x", "y"], kind="stable")
+        place = group[["key", "x", "y"]].to_numpy()
+        edges = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]).any(axis=1), [True])))
+        sketch, n, component = _matrix(group["sketch"]), group["n_shingles"].to_numpy(), group["component"].to_numpy()
+        keep = np.zeros(len(group), dtype=bool)
+        for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+            for i in range(lo, hi):
+                if not keep[i]:
+                    near = could_be_similar(sketch[i], sketch[lo:hi], n[i], n[lo:hi], similarity) & (component[lo:hi] != component[i])
+                    keep[lo:hi] |= near
+                    keep[i] = near.any()
+        return group.loc[keep, ["key", "node"]]
+
+    together = dealt.groupBy(F.pmod(F.xxhash64("key", "x", "y"), F.lit(groups)))
+    return together.applyInPandas(hopeful, "key long, node long").distinct()
+
+
+def _across(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Links between different components inside buckets, found block against block.
+
+    Returns ``a``, ``b`` and ``sure``: sets compared whole are decided here, and one
+    link then stands for all between two components; sets compared by samples
+    come out when five standard errors leave room for a link.
+    """
+    dealt = _in_blocks(members, block, "component", "n_shingles", "hashes")
     similarity = percent / 100
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -223,8 +256,8 @@ def near_duplicates(
        estimate drops hopeless pairs, the full sets decide the others, and
        the links that hold are joined into components.
     4. Buckets of three or more that still hold several components are compared
-       throughout, on shingle sets and across components only, so that no
-       link between them is lost.
+       throughout, across components only, by sketches and then on shingle
+       sets, so that no link between them is lost.
 
     A text without words (or null) has no shingles and is linked with nothing. A
     row without id takes no part in links: its ``component_id`` is null and it is
@@ -256,7 +289,8 @@ def near_duplicates(
         members.where("size > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed"
     )
     apart = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("key")
-    split = written(placed.join(apart, "key", "left_semi").join(classes.select("node", "n_shingles"), "node"), "split")
+    split = written(placed.join(apart, "key", "left_semi").join(classes.select("node", "n_shingles", "sketch"), "node"), "split")
+    split = written(split.join(_hopeful(split, similarity, block), ["key", "node"], "left_semi").drop("sketch"), "hopeful")
     samples = written(_samples(docs, split.select("node").distinct(), id_col, text_col, width), "samples")
     rest = written(_across(split.join(samples, "node"), percent, block), "rest")
     unsure = rest.where("not sure").select("a", "b")
