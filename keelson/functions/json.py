@@ -32,20 +32,30 @@ def parsed(c: str | Column) -> Column:
     return F.try_parse_json(col_(c))
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+
+
 def is_valid_json(c: str | Column) -> Column:
-    """True when the text is syntactically valid JSON (any JSON value)."""
-    return parsed(c).isNotNull()
+    """True when the whole text is one syntactically valid JSON value.
+
+    An object may repeat a key; text after the value is an error. The text is
+    read once as an object's only field and once as an array's only element: a
+    stray comma, bracket or word breaks one of the two.
+    """
+    c = col_(c)
+    field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string, _bad string", _STRICT)
+    element = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(field.isNotNull() & field["_bad"].isNull() & (F.size(element) == 1), F.lit(False))
 
 
 def is_object(c: str | Column, v: Column | None = None) -> Column:
     """True when the text is valid JSON whose top-level value is an object.
 
-    ``v`` is the text already parsed with :func:`parsed`; pass it to parse a
-    value once when several checks read it.
+    ``v`` is the text already parsed with :func:`parsed`; it is of no use here and
+    taken so that all checks of a body can be called alike.
     """
     c = col_(c)
-    v = parsed(c) if v is None else v
-    return v.isNotNull() & c.rlike(r"^[ \t\n\r]*\{")
+    return c.rlike(r"^[ \t\n\r]*\{") & is_valid_json(c)
 
 
 def object_keys(c: str | Column, v: Column | None = None) -> Column:
@@ -65,6 +75,11 @@ def missing_keys(c: str | Column, required: list[str], v: Column | None = None)
     return F.array_except(req, object_keys(c, v))
 
 
+def _repeated_field(c: str | Column, field: str) -> Column:
+    """A field of an object that repeats a key, which the VARIANT parser refuses."""
+    return F.get_json_object(col_(c), f"$.{field}")
+
+
 def object_field_text(c: str | Column, field: str, v: Column | None = None) -> Column:
     """Text of a top-level field of a JSON object.
 
@@ -72,11 +87,13 @@ def object_field_text(c: str | Column, field: str, v: Column | None = None) -> C
     JSON null. Strings come back unquoted; other values as JSON text.
     """
     v = parsed(c) if v is None else v
-    return F.when(is_object(c, v), F.try_variant_get(v, f"$.{field}", "string"))
+    text = F.when(v.isNotNull(), F.try_variant_get(v, f"$.{field}", "string")).otherwise(_repeated_field(c, field))
+    return F.when(is_object(c, v), text)
 
 
 def string_field(c: str | Column, field: str, v: Column | None = None) -> Column:
     """A top-level field of a JSON object when it holds a JSON string; null otherwise."""
     v = parsed(c) if v is None else v
     inner = F.variant_get(v, f"$.{field}", "variant")
-    return F.when(is_object(c, v) & (F.schema_of_variant(inner) == "STRING"), F.try_variant_get(inner, "$", "string"))
+    text = F.when(F.schema_of_variant(inner) == "STRING", F.try_variant_get(inner, "$", "string"))
+    return F.when(is_object(c, v), F.when(v.isNotNull(), text).otherwise(_repeated_field(c, field)))

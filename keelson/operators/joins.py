@@ -11,6 +11,12 @@ from keelson.sources.storage import materialize
 BROADCAST_MAX_ROWS = 200_000
 
 
+def broadcast_if_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` materialized and counted, marked for broadcast when within ``max_rows``."""
+    small = materialize(small)
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,
@@ -26,7 +32,4 @@ def join_lookup(
     beyond that the join is left to a shuffle join, where adaptive execution
     splits skewed partitions.
     """
-    small = materialize(small)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(broadcast_if_small(small, max_rows), on, how)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.context import change_time, change_user
-from keelson.operators.joins import BROADCAST_MAX_ROWS
+from keelson.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from keelson.operators.sequence import with_ordinal
+from keelson.sources.storage import materialize
 
 
 class MaintenanceError(RuntimeError):
@@ -57,8 +58,15 @@ def drop_column(df: DataFrame, name: str) -> DataFrame:
 
 
 def retype_column(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    """``ALTER COLUMN TYPE``; values that do not fit become null (see type checks)."""
-    return df.withColumn(name, F.col(name).try_cast(dtype))
+    """``ALTER COLUMN TYPE``; a value that does not fit fails the change (``unfit_values`` lists them)."""
+    typed = F.col(name).try_cast(dtype)
+    refused = F.raise_error(F.concat(F.lit(f"{name} does not fit {dtype}: "), F.col(name).cast("string")))
+    return df.withColumn(name, F.when(F.col(name).isNotNull() & typed.isNull(), refused.cast(dtype)).otherwise(typed))
+
+
+def unfit_values(df: DataFrame, name: str, dtype: str) -> DataFrame:
+    """Rows whose value in ``name`` is not null and does not fit ``dtype``."""
+    return df.where(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull())
 
 
 def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -320,15 +328,16 @@ def remap_keys(df: DataFrame, column: str, mapping: Mapping) -> DataFrame:
 def cascade_update(
     tables: Mapping[str, DataFrame], refs: list[Reference], table: str, column: str, mapping: Mapping
 ) -> dict[str, DataFrame]:
-    """``ON UPDATE CASCADE``: change key values in ``table`` and in every child pointing at them."""
+    """``ON UPDATE CASCADE``: change key values in ``table`` and in every child pointing at them, itself included."""
     _check_acyclic(refs)
     out = dict(tables)
     out[table] = remap_keys(out[table], column, mapping)
-    pending = [(table, column)]
+    pending, changed = [(table, column)], {(table, column)}
     while pending:
         parent, pcol = pending.pop()
         for r in refs:
-            if r.parent == parent and r.parent_col == pcol and r.child != parent:
+            if r.parent == parent and r.parent_col == pcol and (r.child, r.child_col) not in changed:
+                changed.add((r.child, r.child_col))
                 out[r.child] = remap_keys(out[r.child], r.child_col, mapping)
                 pending.append((r.child, r.child_col))
     return out
@@ -345,6 +354,8 @@ def cascade_delete(
     removed keys, and their own dependants follow. A set-null reference keeps
     the child rows with a null reference. A restricting reference that still
     has child rows pointing at a removed key fails the delete (one small job).
+    A reference from a table to itself is followed first, down the tree until
+    no further rows are hit.
     """
     _check_acyclic(refs)
     out = dict(tables)
@@ -353,10 +364,13 @@ def cascade_delete(
     queue = [table]
     while queue:
         parent = queue.pop(0)
+        for r in refs:
+            if r.parent == r.child == parent:
+                _delete_within(out, removed, r)
         for r in refs:
             if r.parent != parent or r.child == parent:
                 continue
-            gone_keys = removed[parent].select(F.col(r.parent_col).alias("_gone")).distinct()
+            gone_keys = broadcast_if_small(removed[parent].select(F.col(r.parent_col).alias("_gone")).distinct())
             child = out[r.child]
             hit = child.join(gone_keys, child[r.child_col] == gone_keys["_gone"], "left_semi")
             if r.on_delete == "restrict":
@@ -374,9 +388,27 @@ def cascade_delete(
     return out
 
 
+def _delete_within(out: dict[str, DataFrame], removed: dict[str, DataFrame], r: Reference) -> None:
+    """Apply the delete action of a reference from a table to itself."""
+    level = removed[r.parent]
+    while True:
+        gone = broadcast_if_small(level.select(F.col(r.parent_col).alias("_gone")).distinct())
+        rows = out[r.parent]
+        if r.on_delete == "set_null":
+            out[r.parent] = cascade_set_null(rows, r.child_col, gone, "_gone")
+            return
+        level = materialize(rows.join(gone, rows[r.child_col] == gone["_gone"], "left_semi"))
+        if level.isEmpty():
+            return
+        if r.on_delete == "restrict":
+            raise MaintenanceError(f"delete from {r.parent} is restricted by {r.name}")
+        out[r.parent] = rows.join(gone, rows[r.child_col] == gone["_gone"], "left_anti")
+        removed[r.parent] = removed[r.parent].unionByName(level)
+
+
 def cascade_set_null(child: DataFrame, column: str, removed_keys: DataFrame, key_col: str) -> DataFrame:
     """``ON DELETE SET NULL``: child rows pointing at removed keys keep a null reference."""
-    gone = removed_keys.select(F.col(key_col).alias("_gone")).distinct().withColumn("_hit", F.lit(True))
+    gone = broadcast_if_small(removed_keys.select(F.col(key_col).alias("_gone"), F.lit(True).alias("_hit")).distinct())
     cols = child.columns
     j = child.join(gone, child[column] == gone["_gone"], "left")
     return j.select(

@@ -22,15 +22,15 @@ def crosstab_counts(
 
 
 def with_batches(
-    df: DataFrame, key: str, batch_size: int, first_batch: int = 0, name: str = "batch_id"
+    df: DataFrame, key: str, batch_size: int, copied: int = 0, name: str = "batch_id"
 ) -> DataFrame:
     """Number rows in ascending ``key`` order and cut them into batches of ``batch_size``.
 
-    ``batch_id = first_batch + (position - 1) div batch_size``; every batch is
-    full except possibly the last. Positions come from the distributed ordinal,
+    ``batch_id = (copied + position - 1) div batch_size``, where ``copied`` rows have
+    gone before; every batch is full except possibly the last. Positions come from the distributed ordinal,
     so no task ever holds more than its range of keys.
     """
-    numbered = with_ordinal(df, [F.col(key).asc()], name="_position", start=0)
+    numbered = with_ordinal(df, [F.col(key).asc()], name="_position", start=copied)
     return numbered.withColumn(
-        name, (F.lit(first_batch) + F.floor(F.col("_position") / F.lit(batch_size))).cast("long")
+        name, F.call_function("div", F.col("_position"), F.lit(batch_size).cast("long"))
     ).drop("_position")

@@ -154,3 +154,24 @@ def record_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     x = _exchanges(spark, base_dir)
     payload = F.when(is_dietician(), _payload(DIETICIAN_PAYLOAD)).otherwise(_payload(PATIENT_PAYLOAD))
     return x.select("record_id", payload.alias("payload"))
+
+
+def birth_date_retype(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Change the records' date of birth from text to a date and report every value that does not fit.
+
+    A value fits if it is exactly YYYY-MM-DD or DD/MM/YYYY and names a real day from
+    year 1 on. The records table with the new column type is written to
+    ``api_exchanges`` under ``out_dir``, with the text of unfit values beside it, so
+    that none is lost; the report has each record's date or unfit value.
+    """
+    out_dir = out_dir or job_folder(spark, "birth_date_retype")
+    records = read_table(spark, base_dir, "api_exchanges")
+    text = F.col("date_of_birth")
+    iso = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text).when(
+        text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+        F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)),
+    )
+    day = F.when(~iso.startswith("0000"), iso).try_cast("date")
+    typed = records.withColumns({"date_of_birth": day, "unfit_value": F.when(day.isNull(), text)})
+    write_table(typed, f"{out_dir}/api_exchanges")
+    return spark.read.schema(typed.schema).parquet(f"{out_dir}/api_exchanges").select("record_id", "date_of_birth", "unfit_value")

@@ -36,6 +36,8 @@ JOBS = {
     "clinical_reference_check": clinical.clinical_reference_check,
     "clinical_key_check": clinical.clinical_key_check,
     "order_line_details": retail.order_line_details,
+    "monthly_category_sales": retail.monthly_category_sales,
+    "birth_date_retype": api.birth_date_retype,
     "order_left_chain": retail.order_left_chain,
     "products_with_lines": retail.products_with_lines,
     "product_category_full": retail.product_category_full,

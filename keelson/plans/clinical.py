@@ -8,7 +8,6 @@ participant while lab and birth rows may repeat.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,7 @@ from keelson.operators import crosstab_counts, key_violations, orphans, with_bat
 from keelson.operators.joins import join_lookup
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.schemas import PARTICIPANTS
-from keelson.sources.sinks import read_routed, write_routed
+from keelson.sources.sinks import read_if_written, read_routed, write_routed
 
 
 def medication_label_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,34 +285,26 @@ def participant_batched_copy(
 ) -> DataFrame:
     """Copy participants above ``after_key`` in key order, in numbered batches of ``batch_size``.
 
-    One distributed job numbers the rows and writes the target table and a
-    manifest (rows and highest key per batch). With ``resume`` and an earlier
-    manifest in ``out_dir``, copying restarts after the highest key already
-    copied and batch numbers continue, so a restart ends with the same table
-    as an uninterrupted run. Without ``resume`` the copy goes to a new
-    location (by default a fresh folder per run) and supersedes earlier
-    copies; nothing earlier is deleted.
+    Copies lie in ``out_dir`` (by default a fresh folder) as ``target/version=<n>``, and
+    the highest version counts: a new run writes the next one, which replaces the
+    earlier copy for readers without deleting it. With ``resume``, the highest
+    version is completed instead: rows and highest key are read from the copy
+    itself, so no crash can make them disagree, and numbering goes on from
+    its row count, which fills up a part-filled batch. A restart thus ends with
+    the same table as an uninterrupted run.
     """
     out_dir = out_dir or job_folder(spark, "participant_batched_copy")
-    target, manifest_path = f"{out_dir}/target", f"{out_dir}/manifest"
-    source = read_table(spark, base_dir, "participants")
-    start_key, first_batch, mode = after_key, 0, "errorifexists"
-    if resume:
-        try:
-            done = spark.read.parquet(manifest_path).agg(
-                F.max("highest_key").alias("k"), F.max("batch_id").alias("b")
-            ).first()
-        except AnalysisException:
-            done = None
-        if done is not None and done["k"] is not None:
-            start_key, first_batch, mode = max(after_key, done["k"]), done["b"] + 1, "append"
-    rows = with_batches(source.where(F.col("participant_id") > F.lit(start_key)), "participant_id", batch_size, first_batch)
-    rows.write.mode(mode).parquet(target)
-    manifest = rows.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("row_count"), F.max("participant_id").alias("highest_key")
-    )
-    manifest.write.mode(mode).parquet(manifest_path)
     schema = T.StructType(PARTICIPANTS.fields + [T.StructField("batch_id", T.LongType())])
+    versions = read_if_written(spark, f"{out_dir}/target", T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
+    latest = None if versions is None else versions.agg(F.max("version")).first()[0]
+    version, copied, start_key = (0 if latest is None else latest + 1), 0, after_key
+    if resume and latest is not None:
+        version = latest
+        copied, highest = versions.where(F.col("version") == latest).agg(F.count(F.lit(1)), F.max("participant_id")).first()
+        start_key = max(after_key, highest)
+    source = read_table(spark, base_dir, "participants").where(F.col("participant_id") > F.lit(start_key))
+    target = f"{out_dir}/target/version={version}"
+    with_batches(source, "participant_id", batch_size, copied).write.mode("append").parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 

@@ -1,6 +1,6 @@
 -- Products after the conditional merge of the latest staged rows.
 WITH s0 AS (SELECT DISTINCT * FROM product_updates WHERE product_id IS NOT NULL),
-s AS (SELECT * EXCLUDE (unit_price), CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS unit_price FROM s0
+s AS (SELECT * EXCLUDE (unit_price), CAST(ROUND(CAST(unit_price AS DOUBLE), 2) AS DECIMAL(10,2)) AS unit_price FROM s0
       QUALIFY staged_at = max(staged_at) OVER (PARTITION BY product_id))
 SELECT p.product_id, p.product_name, p.quantity_per_unit,
        CASE WHEN s.discontinued = 0 THEN s.unit_price ELSE p.unit_price END AS unit_price,

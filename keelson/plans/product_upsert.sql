@@ -1,6 +1,6 @@
 -- Products after upserting the latest staged row per key.
 WITH s0 AS (SELECT DISTINCT * FROM product_updates WHERE product_id IS NOT NULL),
-s AS (SELECT * EXCLUDE (unit_price), CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS unit_price FROM s0
+s AS (SELECT * EXCLUDE (unit_price), CAST(ROUND(CAST(unit_price AS DOUBLE), 2) AS DECIMAL(10,2)) AS unit_price FROM s0
       QUALIFY staged_at = max(staged_at) OVER (PARTITION BY product_id))
 SELECT COALESCE(p.product_id, s.product_id) AS product_id,
        CASE WHEN s.product_id IS NOT NULL THEN s.product_name ELSE p.product_name END AS product_name,

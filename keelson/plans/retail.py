@@ -30,7 +30,8 @@ from keelson.operators import (
     with_neighbours,
 )
 from keelson.operators.sequence import with_rank
-from keelson.sources import read_table
+from keelson.sources import job_folder, read_table
+from keelson.sources.sinks import write_table
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -482,3 +483,33 @@ def ordered_product_stock_value(spark: SparkSession, base_dir: str) -> DataFrame
     products = read_table(spark, base_dir, "products").select("product_id", "unit_price", "units_in_stock")
     value = F.round(F.col("unit_price") * F.col("units_in_stock"), 2).cast("decimal(12,2)")
     return ids.join(products, "product_id", "left").select("product_id", value.alias("total_cost"))
+
+
+def monthly_category_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Net sales per order month and product category, after discounts, exact to four decimals.
+
+    Repeated lines count once, and lines of unknown orders or products not at all.
+    Lines are summed per order and category before months are, so counting
+    different orders needs no second pass over lines. The table is written to
+    ``monthly_category_sales`` under ``out_dir``.
+    """
+    out_dir = out_dir or job_folder(spark, "monthly_category_sales")
+    orders = _orders(spark, base_dir).select("order_id", F.trunc("order_date", "month").alias("order_month"))
+    products = read_table(spark, base_dir, "products").select("product_id", "category_id")
+    amount = F.col("unit_price") * F.col("quantity") * (1 - F.col("discount"))
+    lines = read_table(spark, base_dir, "order_lines").distinct()
+    per_order = (
+        lines.join(orders, "order_id")
+        .join(products, "product_id")
+        .withColumn("amount", amount.cast("decimal(28,4)"))
+        .groupBy("order_id", "order_month", "category_id")
+        .agg(F.sum("quantity").alias("units"), F.sum("amount").alias("net"), F.count_if(F.col("amount").isNull()).alias("unpriced"))
+    )
+    sales = per_order.groupBy("order_month", "category_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("units").alias("units"),
+        F.sum("net").cast("decimal(38,4)").alias("net_sales"),
+        F.sum("unpriced").alias("unpriced_lines"),
+    )
+    write_table(sales, f"{out_dir}/monthly_category_sales")
+    return spark.read.schema(sales.schema).parquet(f"{out_dir}/monthly_category_sales")

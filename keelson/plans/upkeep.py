@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ from keelson.operators import (
 )
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.schemas import SCHEMAS
-from keelson.sources.sinks import append_rows, read_routed, write_routed, write_table
+from keelson.sources.sinks import append_rows, read_if_written, read_routed, write_routed, write_table
 
 PRODUCT_COLUMNS = SCHEMAS["products"].fieldNames()
 
@@ -58,13 +57,12 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def staged_price(c: str | Column) -> Column:
     """A single-precision staged price as a 2-place decimal.
 
-    The float is read as the decimal it was sent as (its shortest decimal
-    spelling, e.g. 2.675 rather than 2.67499995...) and rounded half away
-    from zero, as a database assigning the value to a ``numeric(10,2)``
-    column does.
+    The value stored is the one rounded, half away from zero: 2.675 in single
+    precision is 2.67499995... and becomes 2.67. A double holds every
+    single-precision value exactly.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return round_half_up(col.cast("string").cast("decimal(38,10)"), 2, 10)
+    return round_half_up(col.cast("double").cast("decimal(38,10)"), 2, 10)
 
 
 def _staged_products(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -238,16 +236,22 @@ def audited_price_update(
 ) -> DataFrame:
     """Raise one product's price by 10% and append an audit row per assigned row.
 
-    Returns the audit rows written by this change. The audit table is
-    appended to, so ids continue after the rows already in it.
+    Returns the audit rows written by this change. All changes with one
+    ``out_dir`` append to its table ``product_price_audit``, where ids go on after
+    the rows already there. Each change writes its products table to a new
+    folder ``products/from_audit=<first audit id>`` and starts from the latest one.
+    A change that matches no product writes nothing.
     """
     out = _folder(spark, "audited_price_update", out_dir)
     audit_path = f"{out}/product_price_audit"
-    try:
-        start = (spark.read.parquet(audit_path).agg(F.max("audit_id")).first()[0] or 0) + 1
-    except AnalysisException:
-        start = 1
+    earlier = read_if_written(spark, audit_path)
+    start = 1 if earlier is None else (earlier.agg(F.max("audit_id")).first()[0] or 0) + 1
     products = read_table(spark, base_dir, "products")
+    versions = read_if_written(spark, f"{out}/products", products.schema.add("from_audit", "long"))
+    if versions is not None:
+        latest = versions.where(F.col("from_audit") < start).agg(F.max("from_audit")).first()[0]
+        if latest is not None:
+            products = versions.where(F.col("from_audit") == latest).drop("from_audit")
     changed, log = audited_update(
         products,
         key="product_id",
@@ -260,7 +264,9 @@ def audited_price_update(
         audit_start=start,
     )
     log = materialize(log)
-    write_table(changed, f"{out}/products")
+    if log.isEmpty():
+        return log
+    write_table(changed, f"{out}/products/from_audit={start}")
     append_rows(log, audit_path)
     return spark.read.schema(log.schema).parquet(audit_path).where(F.col("audit_id") >= start)
 
@@ -357,11 +363,8 @@ def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -
     already stored. Returns one row per employee with their task count and
     the overall task total.
     """
-    try:
-        existing = spark.read.parquet(tasks_path)
-        start = (existing.agg(F.max("task_id")).first()[0] or 0) + 1
-    except AnalysisException:
-        start = 1
+    existing = read_if_written(spark, tasks_path)
+    start = 1 if existing is None else (existing.agg(F.max("task_id")).first()[0] or 0) + 1
     rows = with_defaults(assignments, {"assigned_date": change_date()})
     rows = with_ordinal(
         rows.select("employee_id", "task_name", "assigned_date"),

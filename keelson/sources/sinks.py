@@ -25,11 +25,15 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; other errors are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_routed(df: DataFrame, path: str, route: str = "outcome") -> str:
@@ -45,7 +49,5 @@ def write_routed(df: DataFrame, path: str, route: str = "outcome") -> str:
 
 def read_routed(spark: SparkSession, path: str, value: str, schema, route: str = "outcome") -> DataFrame:
     """The rows written under one route value; empty (with ``schema``) when none were."""
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/{route}={value}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    found = read_if_written(spark, f"{path}/{route}={value}", schema)
+    return spark.createDataFrame([], schema) if found is None else found

@@ -22,11 +22,11 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators import current_orders
+from keelson.sources.sinks import read_if_written
 from keelson.sources import job_folder, table_path
 from keelson.sources.schemas import SHOP_ORDERS
 
@@ -48,9 +48,8 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Empty (with the orders schema) before the first batch has been written.
     """
-    try:
-        changes = spark.read.schema(SHOP_ORDERS).parquet(f"{table_dir}/changes")
-    except AnalysisException:
+    changes = read_if_written(spark, f"{table_dir}/changes", SHOP_ORDERS)
+    if changes is None:
         return spark.createDataFrame([], SHOP_ORDERS)
     return current_orders(changes).select(*ORDER_COLUMNS)
 

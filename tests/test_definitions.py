@@ -82,13 +82,17 @@ def test_decimal_fit_violations(spark):
 
 def test_add_retype_and_drop_column(spark):
     from keelson.operators import add_column, drop_column, retype_column
+    from keelson.operators.maintenance import unfit_values
 
     # Made-up values for the test: one that fits decimal(4,1) and one that does not.
     df = values(spark, [(1, "12.5"), (2, "123456.7"), (3, None)], "id long, v string")
-    typed = retype_column(df, "v", "decimal(4,1)")
-    assert {r.id: r.v for r in typed.collect()} == {1: Decimal("12.5"), 2: None, 3: None}
+    assert [r.id for r in unfit_values(df, "v", "decimal(4,1)").collect()] == [2]
+    with pytest.raises(Exception, match="v does not fit"):
+        retype_column(df, "v", "decimal(4,1)").collect()
+    typed = retype_column(df.where("id IS DISTINCT FROM 2"), "v", "decimal(4,1)")
+    assert {r.id: r.v for r in typed.collect()} == {1: Decimal("12.5"), 3: None}
     added = add_column(typed, "note", "string")
     filled = add_column(typed, "code", "string", F.concat(F.col("id").cast("string"), F.lit("x")))
     assert added.columns == ["id", "v", "note"] and added.where("note IS NOT NULL").count() == 0
-    assert sorted(r.code for r in filled.collect()) == ["1x", "2x", "3x"]
+    assert sorted(r.code for r in filled.collect()) == ["1x", "3x"]
     assert drop_column(filled, "code").columns == ["id", "v"]
