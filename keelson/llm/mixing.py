@@ -4,48 +4,45 @@ from __future__ import annotations
 
 import heapq
 import math
+from array import array
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.numbering import with_group_number
+from keelson.llm.storage import written
 
 
-def whole_weights(weights: dict, cycle: int) -> dict:
-    """Positive whole weights that add up to ``cycle``, by largest remainder."""
-    total = sum(weights.values())
-    exact = {s: w * cycle / total for s, w in weights.items()}
-    parts = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    by_need = sorted(exact, key=lambda s: (parts[s] - exact[s], str(s)))
-    while (short := cycle - sum(parts.values())) != 0:
-        for s in by_need[:short] if short > 0 else [s for s in reversed(by_need) if parts[s] > 1][:-short]:
-            parts[s] += 1 if short > 0 else -1
-    return parts
+def fair_order(weights: list[float], blocks: list[int]) -> np.ndarray:
+    """Which source has each slot of an order in which source i gets at least ``blocks[i]``.
 
-
-def fair_cycle(parts: dict) -> dict:
-    """The slots of each source in one cycle, ``parts[s]`` of them out of ``sum(parts.values())``.
-
-    Block j of a source with weight w may start at floor(j / w) and must be
-    over by ceil((j + 1) / w). Each slot goes to the released block with the
-    earliest deadline. After any number of slots each source is then less
-    than one block from its exact share.
+    Block j of a source with weight w (its share of all weights) may start at
+    floor(j / w) and must be over by ceil((j + 1) / w). Each slot goes to the
+    released block with the earliest deadline. After any number of slots each
+    source is then less than one block from its exact share. Weights are
+    taken as exact fractions, so no rounding adds up however long the order is.
     """
-    cycle = sum(parts.values())
-    window = lambda s, j: (j * cycle // parts[s], -(-(j + 1) * cycle // parts[s]))
-    names = sorted(parts, key=str)
-    waiting = [(0, i, 0) for i in range(len(names))]
-    ready: list[tuple[int, int, int]] = []
-    slots: dict = {s: [] for s in names}
-    for t in range(cycle):
-        while waiting and waiting[0][0] <= t:
-            _, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (window(names[i], j)[1], i, j))
-        _, i, j = heapq.heappop(ready)
-        slots[names[i]].append(t)
-        if j + 1 < parts[names[i]]:
-            heapq.heappush(waiting, (window(names[i], j + 1)[0], i, j + 1))
-    return slots
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    whole = sum(parts)
+    waiting = [(0, i) for i in range(len(parts))]
+    ready: list[tuple[int, int]] = []
+    had, short = [0] * len(parts), sum(n > 0 for n in blocks)
+    order = array("i")
+    while short:
+        while waiting and waiting[0][0] <= len(order):
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(had[i] + 1) * whole // parts[i]), i))
+        _, i = heapq.heappop(ready)
+        order.append(i)
+        had[i] += 1
+        short -= had[i] == blocks[i]
+        heapq.heappush(waiting, (had[i] * whole // parts[i], i))
+    return np.frombuffer(order, dtype=np.int32) if order else np.empty(0, dtype=np.int32)
 
 
 def mix_sources(
@@ -55,7 +52,6 @@ def mix_sources(
     source_col: str = "source",
     smoothing: float = 0.8,
     block_rows: int = 8,
-    cycle: int = 1000,
 ) -> DataFrame:
     """A training order in which every source keeps its target weight all along.
 
@@ -68,33 +64,25 @@ def mix_sources(
     weighs its row count to the power of ``smoothing``.
 
     Rows of a source are taken in a fixed shuffled order in blocks of
-    ``block_rows``, and the blocks are laid out by ``fair_cycle``: the number
-    of blocks a source has had is always less than one from its share. The
-    layout repeats after ``cycle`` blocks (at least ten for each source), so a
-    row's position follows from its number in its source alone. One row per
-    source reaches Spark's driver. A null source is a source of its own;
-    an empty table gives an empty order.
+    ``block_rows``, and the blocks are laid out by ``fair_order``: the number
+    of blocks a source has had is always less than one from its share. Each
+    slot depends on those before it, so Spark's driver lays out the blocks (a
+    few bytes each) one after another; of the rows only one count per source
+    reaches it. A null source is a source of its own; an empty table gives an
+    empty order.
     """
     spark = docs.sparkSession
     rows = docs.select(id_col, source_col)
     sizes = {r[0]: r[1] for r in rows.groupBy(source_col).count().collect() if weights is None or weights.get(r[0], 0) > 0}
     kinds = dict(rows.dtypes)
-    plan: list[tuple] = []
-    blocks = 0
-    if sizes:
-        parts = whole_weights({s: weights[s] if weights else n**smoothing for s, n in sizes.items()}, max(cycle, 10 * len(sizes)))
-        cycle = sum(parts.values())
-        slots = fair_cycle(parts)
-        # The order ends with the last block of the source that is largest for its weight.
-        blocks = max(
-            (last // parts[s]) * cycle + slots[s][last % parts[s]] + 1
-            for s, n in sizes.items()
-            for last in [-(-n // block_rows) - 1]
-        )
-        for s, n in sizes.items():
-            due = blocks // cycle * parts[s] + sum(t < blocks % cycle for t in slots[s])
-            plan.append((s, n, slots[s], due * block_rows))
-    layout = spark.createDataFrame(plan, f"_source {kinds[source_col]}, _size long, _slots array<int>, _due long")
+    names = sorted(sizes, key=str)
+    order = fair_order([weights[s] if weights else sizes[s] ** smoothing for s in names], [-(-sizes[s] // block_rows) for s in names])
+    due = np.bincount(order, minlength=len(names))
+    slots = np.argsort(order, kind="stable")
+    blocks = np.arange(len(order)) - np.repeat(np.cumsum(due) - due, due)
+    laid_out = written(spark.createDataFrame(pa.table({"_index": order[slots], "block": blocks, "_slot": slots})), "slots")
+    plan = [(s, i, sizes[s], int(due[i]) * block_rows) for i, s in enumerate(names)]
+    layout = spark.createDataFrame(plan, f"_source {kinds[source_col]}, _index int, _size long, _due long")
     numbered = with_group_number(rows, source_col, id_col, "_number", sum(sizes.values()))
     # One row per epoch that still has this row before the source's last block ends.
     turns = F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", F.col("_due") - 1 - F.col("_number"), F.col("_size"))))
@@ -104,9 +92,8 @@ def mix_sources(
         .withColumn("epoch", turns)
         .withColumn("_turn", F.col("epoch") * F.col("_size") + F.col("_number"))
         .withColumn("block", F.call_function("div", F.col("_turn"), F.lit(block_rows).cast("long")))
+        .join(laid_out, ["_index", "block"])
     )
-    per_cycle = F.size("_slots").cast("long")
-    slot = F.call_function("div", F.col("block"), per_cycle) * cycle + F.get("_slots", (F.col("block") % per_cycle).cast("int"))
     return placed.select(
-        id_col, source_col, (slot * block_rows + F.col("_turn") % block_rows).alias("position"), "block", "epoch"
+        id_col, source_col, (F.col("_slot") * block_rows + F.col("_turn") % block_rows).alias("position"), "block", "epoch"
     )
