@@ -27,7 +27,7 @@ def statistics(text: str | None) -> np.ndarray:
     kinds = np.bincount(data, minlength=256) @ _KINDS / max(len(data), 1)
     words, lines = text.split(), text.split("\n")
     count = max(len(words), 1)
-    marked = sum(not w[-1].isalnum() for w in words[:: max(1, count // 256)]) / min(count, 256)
+    marked = sum(not w[-1].isalnum() for w in words) / count
     return np.array([
         np.log1p(len(data)), np.log1p(len(words)), *kinds, len(text) / count, len(set(words)) / count,
         np.log1p(len(text) / len(lines)), len(set(lines)) / len(lines), marked,
