@@ -20,32 +20,43 @@ from keelson.llm.toxicity import score_toxicity
 from keelson.sources.tables import read_table
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen``; a row without id stays."""
-    ids = chosen.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_id"]), "left_semi")
+def _whole(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the whole row as ``document``, which a classifier hands on with its decision."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows as ``document``, each with a ``row`` number of its own: ids can repeat or be missing."""
+    return written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")), "keyed")
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of low quality."""
-    return _only(docs, score_quality(docs, read_table(spark, tables_dir, "labels")).where("predicted = 1"))
+    scored = score_quality(_whole(docs), read_table(spark, tables_dir, "labels"), keep=["document"])
+    return scored.where("predicted = 1").select("document.*")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop toxic documents."""
-    return _only(docs, score_toxicity(docs, read_table(spark, tables_dir, "labels")).where("predicted = 0"))
+    scored = score_toxicity(_whole(docs), read_table(spark, tables_dir, "labels"), keep=["document"])
+    return scored.where("predicted = 0").select("document.*")
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of lowest id of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near copies, that of lowest id; one without id only if none has any."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed.select("row", "document.text"), id_col="row").select("row", "component_id")
+    ranked = groups.join(keyed.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    chosen = ranked.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return keyed.join(chosen, "row", "left_semi").select("document.*")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Lay documents out so that sources keep their target weights; smaller sources come more than once."""
-    order = mix_sources(docs).select(F.col("doc_id").alias("_id"), F.col("position").alias("_position"))
-    placed = docs.join(order, docs["doc_id"].eqNullSafe(order["_id"]))
-    return placed.orderBy(order["_position"]).select(*[docs[c] for c in docs.columns])
+    keyed = _keyed(docs)
+    order = mix_sources(keyed.select("row", "document.source"), id_col="row").select("row", "position")
+    return keyed.join(order, "row").orderBy("position").select("document.*")
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

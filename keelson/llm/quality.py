@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -105,10 +107,11 @@ def fit_trees(
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "quality",
     folds: int = 4, held_out: int = 2, sample_rows: int = 20_000, threshold: float = 0.7,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Quality of every whole text, by trees fitted on about ``sample_rows`` labelled ones.
 
-    Returns ``id_col``, ``held_out`` (the document's fold gave no labels), ``score``
+    Returns ``id_col``, the columns ``keep``, ``held_out`` (the document's fold gave no labels), ``score``
     (0 to 1) and ``predicted`` (1 from ``threshold`` on). Only statistics of the
     text decide; a null text counts as empty, and both get a score. Without
     labelled rows every text scores one half. A null id is not held out; repeated
@@ -131,5 +134,5 @@ def score_quality(
         return pd.Series(trees.value.predict(np.stack([statistics(text) for text in texts])))
 
     held = F.coalesce(fold_of(id_col, folds) == held_out, F.lit(False))
-    scored = docs.select(F.col(id_col), held.alias("held_out"), score(text_col).alias("score"))
+    scored = docs.select(F.col(id_col), *keep, held.alias("held_out"), score(text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
@@ -175,10 +176,11 @@ def learn_lexicon(sample: DataFrame, shortest: int = 4, least: int = 3, purity:
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label: str = "toxic",
     folds: int = 5, held_out: int = 0, sample_rows: int = 20_000, threshold: float = 0.5,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Toxicity of every whole text, by a lexicon learned from about ``sample_rows`` labelled ones.
 
-    Returns ``id_col``, ``held_out`` (the document's fold gave no labels), ``score``
+    Returns ``id_col``, the columns ``keep``, ``held_out`` (the document's fold gave no labels), ``score``
     (0 to 1) and ``predicted`` (1 from ``threshold`` on). Only words decide: the
     weight of all matches for each word of the text. Null and empty texts score
     0. A null id belongs to no fold and is not held out; repeated rows score alike.
@@ -191,5 +193,5 @@ def score_toxicity(
         return pd.Series([lexicon.value.score(text) for text in texts], dtype="float64")
 
     held = F.coalesce(fold_of(id_col, folds) == held_out, F.lit(False))
-    scored = docs.select(F.col(id_col), held.alias("held_out"), score(text_col).alias("score"))
+    scored = docs.select(F.col(id_col), *keep, held.alias("held_out"), score(text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from keelson.llm.quality import score_quality
 from keelson.sources.tables import read_table
 
 
@@ -35,3 +36,20 @@ def test_empty_documents_pass_through(spark, data_root):
     docs = read_table(spark, folder, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).count() == 0
+
+
+def test_repeated_and_missing_ids_are_judged_row_by_row(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs = read_table(spark, folder, "documents")
+    scored = score_quality(docs, read_table(spark, folder, "labels"), keep=["text"]).orderBy("score").collect()
+    bad, good = scored[0].text, scored[-1].text
+    same = spark.createDataFrame([(None, bad), (None, good), (-1, bad), (-1, good)], "doc_id long, text string")
+    left = corpus_pipeline.quality_classifier(spark, docs.select("doc_id", "text").unionByName(same), folder)
+    assert [r.text for r in left.where("doc_id is null or doc_id = -1").collect()] == [good, good]
+
+    copy = "rain fell over old stone roofs and nobody in town slept well"
+    rows = [(5, copy, "a")] * 3 + [(None, copy, "a")] * 3 + [(4, copy, "a"), (5, "another text of five words", "a")]
+    repeated = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    unique = corpus_pipeline.near_duplicate_removal(spark, repeated, folder)
+    assert sorted(r.doc_id for r in unique.collect()) == [4, 5]
+    assert corpus_pipeline.source_mixing(spark, repeated, folder).count() == len(rows)
