@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keelson.llm.fingerprints import fingerprint_documents
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
+from keelson.llm.packing import pack_documents
 from keelson.llm.pieces import encode_pieces
 from keelson.llm.quality import score_quality
 from keelson.llm.sharding import shard_by_packing
@@ -87,3 +88,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to allow or block, by url rules that also reach a page's aliases."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents cut and packed into sequences of 1,024 tokens, each piece with a checksum of its token ids."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
