@@ -5,10 +5,11 @@ from keelson.functions.json import (
     is_valid_json,
     json_object,
     missing_keys,
-    object_field_text,
+    object_fields,
     object_keys,
-    parsed,
     row_json,
+    string_of,
+    text_of,
 )
 from keelson.functions.numeric import mean_as_double, mean_half_up, percent_half_up, relative_fall_above, round_half_up, scale_price
 from keelson.functions.text import (
@@ -35,15 +36,16 @@ __all__ = [
     "mean_as_double",
     "mean_half_up",
     "missing_keys",
-    "object_field_text",
+    "object_fields",
     "object_keys",
-    "parsed",
     "percent_half_up",
     "position_ci",
     "relative_fall_above",
     "round_half_up",
     "row_json",
     "scale_price",
+    "string_of",
+    "text_of",
     "weekday_name_padded",
     "word",
 ]

@@ -27,11 +27,6 @@ def row_json(columns: list[str], plain_numbers: list[str] | None = None) -> Colu
     return json_object([(c, c) for c in columns], plain_numbers)
 
 
-def parsed(c: str | Column) -> Column:
-    """The text parsed as a VARIANT; null for null or malformed text."""
-    return F.try_parse_json(col_(c))
-
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
 
 
@@ -45,55 +40,57 @@ def is_valid_json(c: str | Column) -> Column:
     c = col_(c)
     field = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string, _bad string", _STRICT)
     element = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)
-    return F.coalesce(field.isNotNull() & field["_bad"].isNull() & (F.size(element) == 1), F.lit(False))
-
+    valid = F.transform(F.array(field), lambda r: r.isNotNull() & r["_bad"].isNull() & (F.size(element) == 1))
+    return F.coalesce(F.get(valid, F.lit(0)), F.lit(False))
 
-def is_object(c: str | Column, v: Column | None = None) -> Column:
-    """True when the text is valid JSON whose top-level value is an object.
 
-    ``v`` is the text already parsed with :func:`parsed`; it is of no use here and
-    taken so that all checks of a body can be called alike.
-    """
+def is_object(c: str | Column) -> Column:
+    """True when the text is valid JSON whose top-level value is an object."""
     c = col_(c)
     return c.rlike(r"^[ \t\n\r]*\{") & is_valid_json(c)
 
 
-def object_keys(c: str | Column, v: Column | None = None) -> Column:
+def object_keys(c: str | Column) -> Column:
     """Top-level keys of a JSON object; an empty list for anything else.
 
     Malformed text, arrays, scalars and null all count as an empty object.
     """
-    return F.when(is_object(c, v), F.json_object_keys(col_(c))).otherwise(F.array().cast("array<string>"))
+    return F.when(is_object(c), F.json_object_keys(col_(c))).otherwise(F.array().cast("array<string>"))
 
 
-def missing_keys(c: str | Column, required: list[str], v: Column | None = None) -> Column:
+def missing_keys(c: str | Column, required: list[str]) -> Column:
     """Required keys absent from the JSON object, in the listed order.
 
     A key holding JSON null is present.
     """
     req = F.array(*[F.lit(k) for k in required])
-    return F.array_except(req, object_keys(c, v))
+    return F.array_except(req, object_keys(c))
 
 
-def _repeated_field(c: str | Column, field: str) -> Column:
-    """A field of an object that repeats a key, which the VARIANT parser refuses."""
-    return F.get_json_object(col_(c), f"$.{field}")
+def object_fields(c: str | Column, names: list[str]) -> Column:
+    """The named top-level fields of a JSON object as a struct of VARIANT values; null unless the text is one object.
 
+    Only these fields are built. An absent field is null; of a repeated key the last value counts.
+    """
+    c = col_(c)
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    read = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), f"v struct<{fields}>, _bad string", _STRICT)
+    # Text after the object can close the first reading, but not this one as well.
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
+    # Going through a one-element array gives the reading a name, so that it is done once.
+    return F.get(F.transform(F.array(read), lambda r: F.when(r["_bad"].isNull() & alone, r["v"])), F.lit(0))
 
-def object_field_text(c: str | Column, field: str, v: Column | None = None) -> Column:
-    """Text of a top-level field of a JSON object.
 
-    Null when the text is not a JSON object, the field is absent or holds
-    JSON null. Strings come back unquoted; other values as JSON text.
-    """
-    v = parsed(c) if v is None else v
-    text = F.when(v.isNotNull(), F.try_variant_get(v, f"$.{field}", "string")).otherwise(_repeated_field(c, field))
-    return F.when(is_object(c, v), text)
+def text_of(value: Column) -> Column:
+    """A VARIANT value as text: strings unquoted, other values as JSON; null for JSON null."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def string_of(value: Column) -> Column:
+    """A VARIANT value that is a JSON string; null for any other."""
+    return F.when(F.schema_of_variant(value) == "STRING", text_of(value))
 
 
-def string_field(c: str | Column, field: str, v: Column | None = None) -> Column:
+def string_field(c: str | Column, field: str) -> Column:
     """A top-level field of a JSON object when it holds a JSON string; null otherwise."""
-    v = parsed(c) if v is None else v
-    inner = F.variant_get(v, f"$.{field}", "variant")
-    text = F.when(F.schema_of_variant(inner) == "STRING", F.try_variant_get(inner, "$", "string"))
-    return F.when(is_object(c, v), F.when(v.isNotNull(), text).otherwise(_repeated_field(c, field)))
+    return string_of(object_fields(c, [field])[field])

@@ -1,7 +1,8 @@
 """Reusable relational operators over DataFrames."""
 
 from keelson.operators.dedupe import current_orders, latest_per_key
-from keelson.operators.hierarchy import hierarchy_levels
+from keelson.operators.hierarchy import hierarchy_levels, loop_members, subtree_totals
+from keelson.operators.loading import TableRules, load_checked
 from keelson.operators.maintenance import (
     Clause,
     MaintenanceError,
@@ -12,6 +13,7 @@ from keelson.operators.maintenance import (
     cascade_delete,
     cascade_set_null,
     cascade_update,
+    change_keys,
     checked_view_update,
     delete_where,
     drop_column,
@@ -42,10 +44,12 @@ from keelson.operators.validation import (
 
 __all__ = [
     "Clause",
+    "TableRules",
     "MaintenanceError",
     "Reference",
     "add_column",
     "assert_no_conflicts",
+    "change_keys",
     "audited_update",
     "blank_fields",
     "cascade_delete",
@@ -67,6 +71,8 @@ __all__ = [
     "latest_per_key",
     "latest_staged",
     "length_violations",
+    "load_checked",
+    "loop_members",
     "merge_into",
     "null_counts",
     "orphans",
@@ -75,6 +81,7 @@ __all__ = [
     "retype_column",
     "scalar_lookup",
     "staged_more_than_once",
+    "subtree_totals",
     "top_key_by_count",
     "update_where",
     "upsert",

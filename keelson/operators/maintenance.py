@@ -343,6 +343,46 @@ def cascade_update(
     return out
 
 
+def change_keys(
+    tables: Mapping[str, DataFrame], refs: list[Reference], table: str, column: str, changes: DataFrame
+) -> dict[str, DataFrame]:
+    """Change any number of key values at once, in ``table`` and in every child pointing at them.
+
+    ``changes`` has one row ``old``, ``new`` for each key that changes. All changes
+    happen at the same time, so keys may be swapped or passed on. The change is
+    refused if an old key is named twice, if a key would be null, or if
+    two rows of ``table`` would end up with one key. Several old keys may share a new one
+    only where ``table`` no longer holds them (their rows were merged).
+
+    Each table is joined once to the changes, which are broadcast only within a
+    counted bound; beyond it the join keeps the table on the side that adaptive
+    execution can split, so a hot key is no problem.
+    """
+    _check_acyclic(refs)
+    changes = materialize(changes.select("old", "new"))
+    assert_no_conflicts(changes.groupBy("old").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "a key changes more than once")
+    assert_no_conflicts(changes.where("old is null or new is null"), "a key is null")
+    lookup = broadcast_if_small(changes.select(F.col("old").alias("_old"), F.col("new").alias("_new")))
+
+    def changed(df: DataFrame, key: str) -> DataFrame:
+        new = F.coalesce(F.col("_new"), F.col(key)).cast(dict(df.dtypes)[key])
+        return df.join(lookup, F.col(key) == F.col("_old"), "left").withColumn(key, new).drop("_old", "_new")
+
+    out = dict(tables)
+    out[table] = changed(out[table], column)
+    repeated = out[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    assert_no_conflicts(repeated, f"rows of {table} would share a key")
+    pending, done = [(table, column)], {(table, column)}
+    while pending:
+        parent = pending.pop()
+        for r in refs:
+            if (r.parent, r.parent_col) == parent and (r.child, r.child_col) not in done:
+                done.add((r.child, r.child_col))
+                out[r.child] = changed(out[r.child], r.child_col)
+                pending.append((r.child, r.child_col))
+    return out
+
+
 def cascade_delete(
     tables: Mapping[str, DataFrame], refs: list[Reference], table: str, where: Column
 ) -> dict[str, DataFrame]:

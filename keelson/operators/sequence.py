@@ -20,8 +20,6 @@ from keelson.sources.storage import materialize
 _PID = "_seq_part"
 _LOCAL = "_seq_local"
 _CHUNK = "_seq_chunk"
-_HAS_PREV = "_seq_has_prev"
-_HAS_NEXT = "_seq_has_next"
 _BIG = "_seq_big"
 _SUB = "_seq_sub"
 
@@ -138,9 +136,9 @@ def with_neighbours(
     into fixed-width chunks of the order key holding about ``rows_per_chunk``
     rows, and ``lag``/``lead`` run per (group, chunk), so a group holding a
     third of all rows is still spread over many tasks. Only the first and
-    last row of each chunk of a large group can miss a neighbour; those
-    boundary rows (two per chunk) are windowed once more per group to pick up
-    the neighbours from the adjacent non-empty chunks.
+    last row of each chunk of a large group can miss a neighbour; they take it
+    from a summary with the first and last row of every chunk, so that all
+    rows are windowed once.
 
     A chunk that still holds more than twice ``rows_per_chunk`` rows (keys
     bunched in a dense run) is cut again with a width taken from its own row
@@ -205,20 +203,26 @@ def with_neighbours(
         ).otherwise(F.lit(0).cast("long")),
     ).drop("_seq_ov_chunk", "_seq_lo", "_seq_sub_width", *[f"_seq_ov_{c}" for c in part])
 
-    inner = Window.partitionBy(*part, _CHUNK, _SUB).orderBy(order_col)
-    added = {_HAS_PREV: F.lag(F.lit(True)).over(inner).isNotNull(),
-             _HAS_NEXT: F.lead(F.lit(True)).over(inner).isNotNull()}
-    for v, (prev_name, next_name) in values.items():
-        added[prev_name] = F.lag(v).over(inner)
-        added[next_name] = F.lead(v).over(inner)
-    base = base.withColumns(added)
+    # The last row of the chunk before and the first row of the chunk after, from one summary row per chunk.
+    held = F.struct(F.col(order_col).alias("_seq_key"), *[F.col(v).alias(f"_seq_v_{v}") for v in values])
+    keys = [F.col(c).alias(f"_seq_e_{c}") for c in part]
+    ends = base.where(F.col(_BIG)).groupBy(*keys, F.col(_CHUNK).alias("_seq_e_chunk"), F.col(_SUB).alias("_seq_e_sub")).agg(
+        F.min(held).alias("_seq_first"), F.max(held).alias("_seq_last")
+    )
+    along = Window.partitionBy(*[f"_seq_e_{c}" for c in part]).orderBy("_seq_e_chunk", "_seq_e_sub")
+    ends = ends.select(
+        *[f"_seq_e_{c}" for c in part], "_seq_e_chunk", "_seq_e_sub",
+        F.lag("_seq_last").over(along).alias("_seq_before"), F.lead("_seq_first").over(along).alias("_seq_after"),
+    )
+    cond = (base[_CHUNK] == ends["_seq_e_chunk"]) & (base[_SUB] == ends["_seq_e_sub"]) & base[_BIG]
+    for c in part:
+        cond = cond & base[c].eqNullSafe(ends[f"_seq_e_{c}"])
+    base = base.join(ends, cond, "left")
 
-    edges = Window.partitionBy(*part).orderBy(_CHUNK, _SUB, order_col)
-    fixes = {}
+    inner = Window.partitionBy(*part, _CHUNK, _SUB).orderBy(order_col)
+    first, last = F.lag(F.lit(True)).over(inner).isNull(), F.lead(F.lit(True)).over(inner).isNull()
+    added = {}
     for v, (prev_name, next_name) in values.items():
-        fixes[prev_name] = F.when(F.col(_HAS_PREV), F.col(prev_name)).otherwise(F.lag(v).over(edges))
-        fixes[next_name] = F.when(F.col(_HAS_NEXT), F.col(next_name)).otherwise(F.lead(v).over(edges))
-    at_edge = F.col(_BIG) & (~F.col(_HAS_PREV) | ~F.col(_HAS_NEXT))
-    boundary = base.where(at_edge).withColumns(fixes)
-    interior = base.where(~at_edge)
-    return interior.unionByName(boundary).drop(_CHUNK, _SUB, _HAS_PREV, _HAS_NEXT, _BIG)
+        added[prev_name] = F.when(first, F.col(f"_seq_before._seq_v_{v}")).otherwise(F.lag(v).over(inner))
+        added[next_name] = F.when(last, F.col(f"_seq_after._seq_v_{v}")).otherwise(F.lead(v).over(inner))
+    return base.withColumns(added).select(*df.columns, *added)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions import is_blank, missing_keys, parsed
-from keelson.functions.json import is_object, string_field
+from keelson.functions import is_blank, object_fields, object_keys, string_of, text_of
 from keelson.operators import blank_fields
 from keelson.sources import job_folder, read_table
-from keelson.sources.sinks import write_table
+from keelson.sources.records import parse_records
+from keelson.sources.schemas import RECORDS
+from keelson.sources.sinks import write_routed, write_table
 
 # Required input fields per entity, in the order they are reported.
 DIETICIAN_FIELDS = [
@@ -57,14 +58,6 @@ def _exchanges(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "api_exchanges")
 
 
-def _with_body(x: DataFrame) -> DataFrame:
-    """Parse each response body once; the checks below all read the parsed value."""
-    return x.withColumn("_body", parsed("response_body"))
-
-
-BODY = "_body"
-
-
 def missing_required() -> Column:
     """Blank required fields of the record's entity, in the listed order."""
     return F.when(is_dietician(), blank_fields(DIETICIAN_FIELDS)).otherwise(blank_fields(PATIENT_FIELDS))
@@ -92,26 +85,24 @@ def email_status_classify(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def response_json_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Created-record responses: required keys missing from the body, in the listed order."""
-    x = _with_body(_exchanges(spark, base_dir).where(F.col("response_status") == 201))
-    body = F.col(BODY)
-    missing = F.when(is_dietician(), missing_keys("response_body", DIETICIAN_RESPONSE_KEYS, body)).otherwise(
-        missing_keys("response_body", PATIENT_RESPONSE_KEYS, body)
-    )
+    x = _exchanges(spark, base_dir).where(F.col("response_status") == 201)
+    required = F.when(is_dietician(), F.lit(DIETICIAN_RESPONSE_KEYS)).otherwise(F.lit(PATIENT_RESPONSE_KEYS))
+    missing = F.array_except(required, object_keys("response_body"))
     return x.select("record_id", missing.alias("missing_keys")).withColumn(
         "keys_ok", F.size("missing_keys") == 0
     )
 
 
-def error_message() -> Column:
-    """First non-empty string among the body's message fields; empty text if none (reads the parsed body)."""
-    picks = [F.nullif(string_field("response_body", f, F.col(BODY)), F.lit("")) for f in ERROR_FIELDS]
+def error_message(body: Column) -> Column:
+    """First non-empty string among the message fields of a body read by ``object_fields``; empty text if none."""
+    picks = [F.nullif(string_of(body[f]), F.lit("")) for f in ERROR_FIELDS]
     return F.coalesce(*picks, F.lit(""))
 
 
 def error_message_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected requests: does the response carry a meaningful error message?"""
-    x = _with_body(_exchanges(spark, base_dir).where(F.col("response_status") != 201))
-    x = x.withColumn("error_message", error_message())
+    x = _exchanges(spark, base_dir).where(F.col("response_status") != 201)
+    x = x.withColumn("_body", object_fields("response_body", ERROR_FIELDS)).withColumn("error_message", error_message(F.col("_body")))
     msg = F.col("error_message")
     ok = F.when(is_dietician(), ~is_blank(msg)).otherwise(
         F.lower(msg).contains(F.lower(F.col("expected_message")))
@@ -122,14 +113,9 @@ def error_message_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def api_outcome_reconcile(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare each stored response with its expectation; write pass/fail counts per test type and entity."""
     out = out_dir or job_folder(spark, "api_outcome_reconcile")
-    x = _with_body(_exchanges(spark, base_dir))
-    body = F.col(BODY)
-    id_value = F.when(
-        is_dietician(), F.try_variant_get(body, "$.id", "string")
-    ).otherwise(F.try_variant_get(body, "$.patientId", "string"))
-    id_ok = F.when(F.col("response_status") == 201, is_object("response_body", body) & id_value.isNotNull()).otherwise(
-        F.lit(True)
-    )
+    x = _exchanges(spark, base_dir).withColumn("_body", object_fields("response_body", ["id", "patientId"]))
+    id_value = F.when(is_dietician(), text_of(F.col("_body.id"))).otherwise(text_of(F.col("_body.patientId")))
+    id_ok = F.when(F.col("response_status") == 201, id_value.isNotNull()).otherwise(F.lit(True))
     checks = x.select(
         "record_id",
         "test_type",
@@ -175,3 +161,18 @@ def birth_date_retype(spark: SparkSession, base_dir: str, out_dir: str | None =
     typed = records.withColumns({"date_of_birth": day, "unfit_value": F.when(day.isNull(), text)})
     write_table(typed, f"{out_dir}/api_exchanges")
     return spark.read.schema(typed.schema).parquet(f"{out_dir}/api_exchanges").select("record_id", "date_of_birth", "unfit_value")
+
+
+def api_records_from_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the campaign's test records from the lines of its CSV and JSON files, and report those that cannot be read.
+
+    Readable records go to ``records/outcome=read`` under ``out_dir`` and unreadable lines, whole and with
+    their file name, to ``records/outcome=unreadable``. Header and blank lines are left out.
+    """
+    out_dir = out_dir or job_folder(spark, "api_records_from_files")
+    lines = read_table(spark, base_dir, "record_lines")
+    is_csv = F.col("file_name").endswith(".csv")
+    records = parse_records(lines.where(~is_csv | (F.col("line_number") != 1)).select("file_name", "line"), RECORDS, is_csv)
+    outcome = F.when(F.col("unreadable_line").isNull(), "read").otherwise("unreadable")
+    write_routed(records.withColumn("outcome", outcome), f"{out_dir}/records")
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/records").select(*records.columns)

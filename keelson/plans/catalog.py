@@ -100,6 +100,13 @@ JOBS = {
     "error_message_check": api.error_message_check,
     "api_outcome_reconcile": api.api_outcome_reconcile,
     "record_payloads": api.record_payloads,
+    "api_records_from_files": api.api_records_from_files,
+    "study_table_rebuild": clinical.study_table_rebuild,
+    "team_order_totals": retail.team_order_totals,
+    "retail_schema_load": upkeep.retail_schema_load,
+    "product_renumber": upkeep.product_renumber,
+    "customer_merge": upkeep.customer_merge,
+    "task_assignment_counts": upkeep.task_assignment_counts,
 }
 
 # Output columns that hold JSON text and compare by parsed value.

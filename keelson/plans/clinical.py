@@ -20,19 +20,22 @@ from keelson.functions import (
     is_weekend,
     json_object,
     mean_as_double,
-    object_field_text,
-    parsed,
+    object_fields,
     percent_half_up,
     position_ci,
     relative_fall_above,
     row_json,
+    text_of,
     weekday_name_padded,
 )
 from keelson.operators import crosstab_counts, key_violations, orphans, with_batches
 from keelson.operators.joins import join_lookup
 from keelson.sources import job_folder, materialize, read_table
+from keelson.sources.published import publish, published_parts, read_parts, read_published, replace_table, write_part
 from keelson.sources.schemas import PARTICIPANTS
-from keelson.sources.sinks import read_if_written, read_routed, write_routed
+from keelson.sources.sinks import read_routed, write_routed
+
+BATCH_MANIFEST = "batch_id long, row_count long, highest_key long"
 
 
 def medication_label_positions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,9 +253,7 @@ def infant_row_json(spark: SparkSession, base_dir: str) -> DataFrame:
 def infant_name_filter(spark: SparkSession, base_dir: str, weight: str = "3.52") -> DataFrame:
     """Names in the JSON sample data of births weighing exactly ``weight`` kg."""
     b = read_table(spark, base_dir, "birth_outcomes").where(F.col("birth_weight") == F.lit(weight).cast("decimal(4,2)"))
-    named = b.withColumn("_data", parsed("sample_data")).select(
-        object_field_text("sample_data", "name", F.col("_data")).alias("name"), "birth_weight"
-    )
+    named = b.select(text_of(object_fields("sample_data", ["name"])["name"]).alias("name"), "birth_weight")
     return named.where(F.col("name").isNotNull())
 
 
@@ -285,27 +286,41 @@ def participant_batched_copy(
 ) -> DataFrame:
     """Copy participants above ``after_key`` in key order, in numbered batches of ``batch_size``.
 
-    Copies lie in ``out_dir`` (by default a fresh folder) as ``target/version=<n>``, and
-    the highest version counts: a new run writes the next one, which replaces the
-    earlier copy for readers without deleting it. With ``resume``, the highest
-    version is completed instead: rows and highest key are read from the copy
-    itself, so no crash can make them disagree, and numbering goes on from
-    its row count, which fills up a part-filled batch. A restart thus ends with
-    the same table as an uninterrupted run.
+    The copy and its ``manifest`` (row count and highest key of each batch, counted from
+    the rows as written) are published together in ``out_dir``, by default a fresh
+    folder, and take the place of any earlier copy there. With ``resume``, the copy goes
+    on after the highest key in the manifest and fills up a part-filled batch.
+    Rows of a run that stopped before it published do not count, so a restart ends
+    with the same table as an uninterrupted run.
     """
     out_dir = out_dir or job_folder(spark, "participant_batched_copy")
-    schema = T.StructType(PARTICIPANTS.fields + [T.StructField("batch_id", T.LongType())])
-    versions = read_if_written(spark, f"{out_dir}/target", T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
-    latest = None if versions is None else versions.agg(F.max("version")).first()[0]
-    version, copied, start_key = (0 if latest is None else latest + 1), 0, after_key
-    if resume and latest is not None:
-        version = latest
-        copied, highest = versions.where(F.col("version") == latest).agg(F.count(F.lit(1)), F.max("participant_id")).first()
-        start_key = max(after_key, highest)
-    source = read_table(spark, base_dir, "participants").where(F.col("participant_id") > F.lit(start_key))
-    target = f"{out_dir}/target/version={version}"
-    with_batches(source, "participant_id", batch_size, copied).write.mode("append").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    schema = T.StructType([*PARTICIPANTS.fields, T.StructField("batch_id", T.LongType())])
+    parts, copied = [], 0
+    if resume:
+        parts = published_parts(spark, out_dir).get("target", [])
+        done = read_published(spark, out_dir, "manifest", BATCH_MANIFEST).agg(F.sum("row_count"), F.max("highest_key")).first()
+        copied, after_key = done[0] or 0, max(after_key, done[1] if done[0] else after_key)
+    source = read_table(spark, base_dir, "participants").where(F.col("participant_id") > F.lit(after_key))
+    parts = [*parts, write_part(with_batches(source, "participant_id", batch_size, copied), out_dir, "target")]
+    target = read_parts(spark, out_dir, "target", parts, schema)
+    manifest = target.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"), F.max("participant_id").alias("highest_key"))
+    publish(spark, out_dir, {"target": parts, "manifest": [write_part(manifest, out_dir, "manifest")]})
+    return target
+
+
+def study_table_rebuild(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The study's combined analysis table: one row per participant with lab results and birth outcome.
+
+    Participants without a lab or birth row have nulls there; repeated rows of one
+    participant are copies and count once. The table is published in ``out_dir`` (by
+    default a fresh folder) in place of the earlier copy, which stays readable
+    until the new one is complete.
+    """
+    out_dir = out_dir or job_folder(spark, "study_table_rebuild")
+    people, lab, births = (read_table(spark, base_dir, t) for t in ("participants", "lab_results", "birth_outcomes"))
+    for copies in (lab, births):
+        people = people.join(copies.dropDuplicates(["participant_id"]), "participant_id", "left")
+    return replace_table(people, out_dir, "study")
 
 
 def lab_session_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

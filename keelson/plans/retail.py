@@ -25,12 +25,13 @@ from keelson.operators import (
     greater_than_all,
     greater_than_any,
     hierarchy_levels,
+    subtree_totals,
     scalar_lookup,
     top_key_by_count,
     with_neighbours,
 )
 from keelson.operators.sequence import with_rank
-from keelson.sources import job_folder, read_table
+from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.sinks import write_table
 
 
@@ -66,9 +67,8 @@ def order_left_chain(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The order side (one row per order) is left-joined to customers and
     employees, where the wholesale account's orders sit on the splittable
-    side. Lines are then inner-joined to it with lines on the splittable side,
-    and orders without lines are added from an anti join against the distinct
-    ordered ids, so no key's lines are piled into one join task.
+    side. An order without lines gets one empty line, found by order ids alone, so
+    that lines can be inner-joined to the order side, which is built once.
     """
     orders = _orders(spark, base_dir).select("order_id", "customer_id", "employee_id", "ship_via")
     customers = read_table(spark, base_dir, "shop_customers").select("customer_id", "contact_name")
@@ -83,13 +83,10 @@ def order_left_chain(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(employees, "employee_id", "left")
         .select("order_id", "contact_name", name, "ship_via")
     )
-    lined = lines.join(head, "order_id").join(products, "product_id", "left")
-    unlined = head.join(lines.select("order_id").distinct(), "order_id", "left_anti").select(
-        "order_id", F.lit(None).cast("string").alias("product_name"), "contact_name", "employee_name", "ship_via",
-        F.lit(None).cast("int").alias("quantity"),
-    )
-    cols = ["order_id", "product_name", "contact_name", "employee_name", "ship_via", "quantity"]
-    return lined.select(*cols).unionByName(unlined.select(*cols))
+    ids = read_table(spark, base_dir, "shop_orders").select("order_id").distinct()
+    unlined = ids.join(lines.select("order_id").distinct(), "order_id", "left_anti")
+    chained = lines.unionByName(unlined, allowMissingColumns=True).join(head, "order_id").join(products, "product_id", "left")
+    return chained.select("order_id", "product_name", "contact_name", "employee_name", "ship_via", "quantity")
 
 
 def products_with_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -442,16 +439,23 @@ def orders_in_date_range(
     return o.where(F.col("order_date").between(F.lit(start), F.lit(end)))
 
 
-def order_page(spark: SparkSession, base_dir: str, offset: int = 10, size: int = 10) -> DataFrame:
-    """One page of current orders by ascending order id, with each row's position.
+def _page(spark: SparkSession, base_dir: str, after: int | None, offset: int, size: int) -> DataFrame:
+    """Current orders at ``offset + 1`` to ``offset + size`` of the order ids above ``after``, with their ``position``.
 
-    ``ORDER BY ... OFFSET m LIMIT n`` is planned as a top-(m + n) per task and
-    one small merge; the page itself (at most ``size`` rows) is numbered.
+    The page's ids come first, from distinct values of the id column alone. Then the
+    rows of these few ids, and no others, are reduced to their current versions.
     """
-    o = _orders(spark, base_dir).select("order_id", "customer_id", "order_date", "freight")
-    page = o.orderBy("order_id").offset(offset).limit(size)
-    pos = F.row_number().over(Window.orderBy("order_id")) + F.lit(offset)
-    return page.select(pos.cast("long").alias("position"), "order_id", "customer_id", "order_date", "freight")
+    raw = read_table(spark, base_dir, "shop_orders")
+    raw = raw if after is None else raw.where(F.col("order_id") > after)
+    ids = raw.select("order_id").distinct().orderBy("order_id").offset(offset).limit(size)
+    ids = ids.withColumn("position", (F.row_number().over(Window.orderBy("order_id")) + offset).cast("long"))
+    rows = current_orders(raw.join(F.broadcast(ids), "order_id"))
+    return rows.select("position", "order_id", "customer_id", "order_date", "freight")
+
+
+def order_page(spark: SparkSession, base_dir: str, offset: int = 10, size: int = 10) -> DataFrame:
+    """One page of current orders by ascending order id, with each row's position."""
+    return _page(spark, base_dir, None, offset, size)
 
 
 def distinct_unit_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -463,11 +467,10 @@ def keyset_page(spark: SparkSession, base_dir: str, after_order_id: int = 10257,
     """The next ``size`` current orders after a known order id, in order-id order.
 
     Keyset paging: the key filter reaches the scan and each task keeps only
-    its first ``size`` rows, so a page deep into the table costs the same as
+    its first ``size`` ids, so a page deep into the table costs the same as
     the first one (unlike ``OFFSET``).
     """
-    o = _orders(spark, base_dir).where(F.col("order_id") > after_order_id)
-    return o.orderBy("order_id").limit(size).select("order_id", "customer_id", "order_date", "freight")
+    return _page(spark, base_dir, after_order_id, 0, size).orderBy("order_id").drop("position")
 
 
 def ordered_product_stock_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,3 +516,21 @@ def monthly_category_sales(spark: SparkSession, base_dir: str, out_dir: str | No
     )
     write_table(sales, f"{out_dir}/monthly_category_sales")
     return spark.read.schema(sales.schema).parquet(f"{out_dir}/monthly_category_sales")
+
+
+def team_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and freight handled by each employee's whole team, through all levels of the reporting tree.
+
+    Orders are summed per employee before they meet the tree, which then holds one row per employee.
+    """
+    handled = _orders(spark, base_dir).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("own_orders"), F.sum("freight").cast("decimal(38,2)").alias("team_freight")
+    )
+    people = read_table(spark, base_dir, "employees").select("employee_id", "reports_to").join(handled, "employee_id", "left")
+    people = materialize(people.withColumns({
+        "own_orders": F.coalesce("own_orders", F.lit(0)), "team_orders": F.coalesce("own_orders", F.lit(0)), "team_size": F.lit(1).cast("long"),
+    }))
+    teams = subtree_totals(people, "employee_id", "reports_to", ["team_size", "team_orders", "team_freight"])
+    return people.select("employee_id", "own_orders").join(teams, "employee_id").select(
+        "employee_id", "own_orders", "team_size", "team_orders", "team_freight"
+    )

@@ -11,36 +11,40 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import round_half_up, scale_price
-from keelson.functions.context import change_date
 from keelson.operators import (
     Clause,
     MaintenanceError,
     Reference,
+    TableRules,
     add_column,
     assert_no_conflicts,
     audited_update,
     cascade_delete,
     cascade_update,
+    change_keys,
     checked_view_update,
     current_orders,
     guarded,
     is_unique_and_filled,
     latest_staged,
+    load_checked,
     merge_into,
     staged_more_than_once,
     update_where,
     upsert,
-    with_defaults,
     with_neighbours,
     with_ordinal,
 )
+from keelson.operators.joins import broadcast_if_small, join_lookup
 from keelson.sources import job_folder, materialize, read_table
+from keelson.sources.definitions import conform, create_table_as, insert_rows, values
+from keelson.sources.published import publish, published_parts, read_published, write_part
 from keelson.sources.schemas import SCHEMAS
-from keelson.sources.sinks import append_rows, read_if_written, read_routed, write_routed, write_table
+from keelson.sources.sinks import read_routed, write_routed, write_table
 
 PRODUCT_COLUMNS = SCHEMAS["products"].fieldNames()
 
@@ -154,28 +158,18 @@ def category_delete_cascade(
 ) -> DataFrame:
     """Delete a category, its products and their order lines; report row counts before and after.
 
-    Rows are counted while the surviving tables are written (observed
-    metrics on each input and output), so the report costs no extra pass.
-    Tables are written parent first, and each input is first read in full by
-    its own table's write, which is where its observed count comes from.
+    Rows are counted in the source tables and in the surviving ones as written,
+    which Parquet answers from its footers. A category that does not exist deletes nothing.
     """
     out = _folder(spark, "category_delete_cascade", out_dir)
-    names = ("categories", "products", "order_lines")
-    seen = {n: Observation(f"{n}_before") for n in names}
-    kept = {n: Observation(f"{n}_after") for n in names}
-    tables = {
-        n: read_table(spark, base_dir, n).observe(seen[n], F.count(F.lit(1)).alias("rows")) for n in names
-    }
+    tables = {n: read_table(spark, base_dir, n) for n in ("categories", "products", "order_lines")}
     refs = [r for r in RETAIL_REFERENCES if r.child in tables and r.parent in tables]
     after = cascade_delete(tables, refs, "categories", F.col("category_id") == category_id)
     counts = []
-    for n in names:
-        write_table(after[n].observe(kept[n], F.count(F.lit(1)).alias("rows")), f"{out}/{n}")
-        before_n, after_n = seen[n].get["rows"], kept[n].get["rows"]
-        counts.append((n, before_n, after_n, before_n - after_n))
-    return spark.createDataFrame(
-        counts, "table_name string, rows_before bigint, rows_after bigint, rows_deleted bigint"
-    )
+    for n, before in tables.items():
+        rows, left = before.count(), _write_and_read(spark, after[n], f"{out}/{n}").count()
+        counts.append((n, rows, left, rows - left))
+    return values(spark, counts, "table_name string, rows_before bigint, rows_after bigint, rows_deleted bigint")
 
 
 def customer_delete_set_null(
@@ -226,6 +220,11 @@ def guarded_category_reprice(
     return _write_and_read(spark, chosen, f"{out}/products")
 
 
+AUDIT = "audit_id long, product_id long, product_name string, old_price decimal(10,2), new_price decimal(10,2), change_date timestamp_ntz, user_name string"
+# Audit rows of so many changes are written together again, which keeps the list of parts short.
+AUDIT_PARTS = 50
+
+
 def audited_price_update(
     spark: SparkSession,
     base_dir: str,
@@ -236,22 +235,19 @@ def audited_price_update(
 ) -> DataFrame:
     """Raise one product's price by 10% and append an audit row per assigned row.
 
-    Returns the audit rows written by this change. All changes with one
-    ``out_dir`` append to its table ``product_price_audit``, where ids go on after
-    the rows already there. Each change writes its products table to a new
-    folder ``products/from_audit=<first audit id>`` and starts from the latest one.
-    A change that matches no product writes nothing.
+    Returns the audit rows of this change. All changes with one ``out_dir`` go on from
+    the ``products`` published there last and append to its ``product_price_audit``, where
+    ids continue. Products and audit rows are published together: a change that
+    stopped between writing the two has not happened, and calling it again completes
+    it. A change that matches no product publishes nothing.
     """
     out = _folder(spark, "audited_price_update", out_dir)
-    audit_path = f"{out}/product_price_audit"
-    earlier = read_if_written(spark, audit_path)
-    start = 1 if earlier is None else (earlier.agg(F.max("audit_id")).first()[0] or 0) + 1
+    parts = published_parts(spark, out)
+    earlier = read_published(spark, out, "product_price_audit", AUDIT)
+    start = (earlier.agg(F.max("audit_id")).first()[0] or 0) + 1
     products = read_table(spark, base_dir, "products")
-    versions = read_if_written(spark, f"{out}/products", products.schema.add("from_audit", "long"))
-    if versions is not None:
-        latest = versions.where(F.col("from_audit") < start).agg(F.max("from_audit")).first()[0]
-        if latest is not None:
-            products = versions.where(F.col("from_audit") == latest).drop("from_audit")
+    if "products" in parts:
+        products = read_published(spark, out, "products", products.schema)
     changed, log = audited_update(
         products,
         key="product_id",
@@ -266,9 +262,13 @@ def audited_price_update(
     log = materialize(log)
     if log.isEmpty():
         return log
-    write_table(changed, f"{out}/products/from_audit={start}")
-    append_rows(log, audit_path)
-    return spark.read.schema(log.schema).parquet(audit_path).where(F.col("audit_id") >= start)
+    table = write_part(changed, out, "products")
+    logged = parts.get("product_price_audit", [])
+    if len(logged) >= AUDIT_PARTS:
+        log, logged = earlier.unionByName(log), []
+    logged = [*logged, write_part(log, out, "product_price_audit")]
+    publish(spark, out, {"products": [table], "product_price_audit": logged})
+    return read_published(spark, out, "product_price_audit", AUDIT).where(F.col("audit_id") >= start)
 
 
 def conditional_reprice(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -355,28 +355,24 @@ def order_lines_load(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return read_routed(spark, f"{out}/lines", "accepted", SCHEMAS["order_lines"])
 
 
-def assign_tasks(spark: SparkSession, assignments: DataFrame, tasks_path: str) -> DataFrame:
-    """Append task assignments to the task table and return the running totals.
+def assign_tasks(existing: DataFrame, requests: DataFrame) -> DataFrame:
+    """The requests as rows of the task table: ids go on after the highest one, in order of time and then request."""
+    start = (existing.agg(F.max("task_id")).first()[0] or 0) + 1
+    rows = with_ordinal(requests, [F.col("requested_at"), F.col("request_id")], name="task_id", start=start)
+    return rows.select("task_id", "employee_id", "task_name", F.col("requested_at").cast("date").alias("assigned_date"))
+
+
+def task_assignment_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record the waiting task requests and return each employee's number of tasks, beside the total of all.
 
-    ``assignments`` holds (employee_id, task_name[, assigned_date]); a
-    missing date defaults to today. Task ids continue after the highest id
-    already stored. Returns one row per employee with their task count and
-    the overall task total.
+    The task table with the new rows is written to ``employee_tasks`` under ``out_dir``.
     """
-    existing = read_if_written(spark, tasks_path)
-    start = 1 if existing is None else (existing.agg(F.max("task_id")).first()[0] or 0) + 1
-    rows = with_defaults(assignments, {"assigned_date": change_date()})
-    rows = with_ordinal(
-        rows.select("employee_id", "task_name", "assigned_date"),
-        [F.col("employee_id").asc(), F.col("task_name").asc()],
-        name="task_id",
-        start=start,
-    ).select("task_id", "employee_id", "task_name", "assigned_date")
-    append_rows(rows, tasks_path)
-    tasks = spark.read.parquet(tasks_path)
+    out = _folder(spark, "task_assignment_counts", out_dir)
+    existing, requests = read_table(spark, base_dir, "employee_tasks"), read_table(spark, base_dir, "task_requests")
+    path = create_table_as(existing, f"{out}/employee_tasks")
+    tasks = spark.read.schema(existing.schema).parquet(insert_rows(assign_tasks(existing, requests), path, existing.schema))
     per_employee = tasks.groupBy("employee_id").agg(F.count(F.lit(1)).alias("task_count"))
-    total = tasks.agg(F.count(F.lit(1))).scalar()
-    return per_employee.withColumn("total_tasks", total)
+    return per_employee.withColumn("total_tasks", F.lit(tasks.count()).cast("long"))
 
 
 def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1_000_000) -> DataFrame:
@@ -414,3 +410,81 @@ def order_change_log(spark: SparkSession, base_dir: str, rows_per_chunk: int = 1
         "old_freight",
         F.col("freight").alias("new_freight"),
     )
+
+
+SCHEMA_RULES = {
+    "categories": TableRules(("category_id",), filled=("category_name",), longest={"category_name": 50}),
+    "products": TableRules(("product_id",), filled=("product_name", "quantity_per_unit", "unit_price")),
+    "shop_customers": TableRules(
+        ("customer_id",), filled=("company_name", "contact_name"),
+        longest={"company_name": 50, "contact_name": 50, "city": 50, "country": 50},
+    ),
+    "employees": TableRules(("employee_id",), longest={"first_name": 50, "last_name": 50, "title": 50, "city": 30, "country": 20}),
+    "shop_orders": TableRules(("order_id",), newest="loaded_at", filled=("order_date", "required_date", "shipped_date")),
+    "order_lines": TableRules(("order_id", "product_id")),
+}
+
+
+def retail_schema_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the retail tables under the schema's keys, references, mandatory columns and lengths; count what was accepted.
+
+    Each table's rows are written once, accepted ones to ``<table>/outcome=accepted`` under
+    ``out_dir`` and the others with all rules they break to ``<table>/outcome=rejected``. Tables
+    are loaded parents first, so a rejected category rejects its products and their order lines.
+    """
+    out = _folder(spark, "retail_schema_load", out_dir)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        outcome = F.when(F.size("broken_rules") == 0, "accepted").otherwise("rejected")
+        write_routed(rows.withColumn("outcome", outcome), f"{out}/{name}")
+        return spark.read.schema(f"{rows.schema.toDDL()}, outcome string").parquet(f"{out}/{name}")
+
+    tables = {name: conform(read_table(spark, base_dir, name), SCHEMAS[name]) for name in SCHEMA_RULES}
+    loaded = load_checked(tables, SCHEMA_RULES, RETAIL_REFERENCES, write)
+    counts = []
+    for name, rows in loaded.items():
+        accepted, every = rows.agg(F.count_if(F.col("outcome") == "accepted"), F.count(F.lit(1))).first()
+        counts.append((name, every, accepted, every - accepted))
+    return values(spark, counts, "table_name string, rows_read bigint, rows_accepted bigint, rows_rejected bigint")
+
+
+def product_renumber(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give products consecutive numbers by category and name, and carry them to every order line at once.
+
+    Returns the changed lines. Lines whose number is no product's are written to
+    ``unknown_product_lines`` instead, so that no new number makes them another product's.
+    """
+    out = _folder(spark, "product_renumber", out_dir)
+    products, lines = (read_table(spark, base_dir, t) for t in ("products", "order_lines"))
+    order = [F.col("category_id").asc_nulls_last(), F.col("product_name"), F.col("product_id")]
+    numbers = with_ordinal(products.select("product_id", "product_name", "category_id"), order, name="new")
+    changes = materialize(numbers.select(F.col("product_id").alias("old"), "new"))
+    known = broadcast_if_small(changes.select(F.col("old").alias("product_id")))
+    write_table(lines.join(known, "product_id", "left_anti").select(*lines.columns), f"{out}/unknown_product_lines")
+    of_products = lines.join(known, "product_id", "left_semi").select(*lines.columns)
+    refs = [Reference("order_lines", "product_id", "products", "product_id")]
+    changed = change_keys({"products": products, "order_lines": of_products}, refs, "products", "product_id", changes)
+    write_table(changed["products"], f"{out}/products")
+    return _write_and_read(spark, changed["order_lines"], f"{out}/order_lines")
+
+
+def customer_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge customers that share an email address into the oldest of them, and carry its key to all their orders.
+
+    Emails are compared lower-cased and without surrounding blanks; those without
+    ``@`` or a dot do not count. Returns every order row; the customers left and each
+    merged key with its survivor are written beside them. A second run over the results changes nothing.
+    """
+    out = _folder(spark, "customer_merge", out_dir)
+    customers, orders = (read_table(spark, base_dir, t) for t in ("shop_customers", "shop_orders"))
+    email = F.trim(F.lower("email"))
+    named = customers.where(email.contains("@") & email.contains(".")).select("customer_id", email.alias("email"), "created_at")
+    oldest = named.groupBy("email").agg(F.min(F.struct("created_at", "customer_id"))["customer_id"].alias("survivor"), F.count(F.lit(1)).alias("n"))
+    merged = join_lookup(named, oldest.where("n > 1").select("email", "survivor"), "email").where("customer_id <> survivor")
+    merged = _write_and_read(spark, merged.select("customer_id", "survivor"), f"{out}/merged_customers")
+    left = customers.join(broadcast_if_small(merged.select("customer_id")), "customer_id", "left_anti").select(*customers.columns)
+    refs = [Reference("shop_orders", "customer_id", "shop_customers", "customer_id")]
+    changes = merged.select(F.col("customer_id").alias("old"), F.col("survivor").alias("new"))
+    changed = change_keys({"shop_customers": left, "shop_orders": orders}, refs, "shop_customers", "customer_id", changes)
+    write_table(changed["shop_customers"], f"{out}/shop_customers")
+    return _write_and_read(spark, changed["shop_orders"], f"{out}/shop_orders")

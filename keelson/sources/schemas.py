@@ -170,6 +170,15 @@ API_EXCHANGES = _schema(
     ("sent_at", TS),
 )
 
+# A test record as record files hold it: what is sent and what is expected.
+RECORDS = T.StructType(API_EXCHANGES[:18])
+
+RECORD_LINES = _schema(("line_id", LONG), ("file_name", STRING), ("line_number", INT), ("line", STRING))
+
+EMPLOYEE_TASKS = _schema(("task_id", LONG), ("employee_id", LONG), ("task_name", STRING), ("assigned_date", DATE))
+
+TASK_REQUESTS = _schema(("request_id", LONG), ("employee_id", LONG), ("task_name", STRING), ("requested_at", TS))
+
 # Tables whose row count does not grow with the data volume: safe to broadcast.
 BOUNDED_TABLES = frozenset({"categories", "territories"})
 
@@ -186,4 +195,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "lab_results": LAB_RESULTS,
     "birth_outcomes": BIRTH_OUTCOMES,
     "api_exchanges": API_EXCHANGES,
+    "record_lines": RECORD_LINES,
+    "employee_tasks": EMPLOYEE_TASKS,
+    "task_requests": TASK_REQUESTS,
 }

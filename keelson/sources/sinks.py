@@ -1,4 +1,4 @@
-"""Writers for job outputs: tables, quarantines, appends and manifests."""
+"""Writers for job outputs: tables and quarantines."""
 
 from __future__ import annotations
 
@@ -19,12 +19,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return path
 
 
-def append_rows(df: DataFrame, path: str) -> str:
-    """Append ``df`` to the Parquet table at ``path`` (created if absent)."""
-    df.write.mode("append").parquet(path)
-    return path
-
-
 def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there; other errors are raised."""
     reader = spark.read if schema is None else spark.read.schema(schema)

@@ -1,11 +1,10 @@
-"""Readers for the warehouse tables and for flat test-record files."""
+"""Readers for the warehouse tables."""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from keelson.sources.schemas import SCHEMAS
 
@@ -39,29 +38,3 @@ def register_views(spark: SparkSession, base_dir: str, names: list[str] | None =
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
     return names
 
-
-def read_records(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    fmt: str = "csv",
-) -> DataFrame:
-    """Read flat input records from CSV (with a header row) or JSON lines.
-
-    The schema is always explicit: inference would need a pass over the data
-    and could type a column differently from one file set to the next.
-    Malformed lines keep their readable fields and null the rest; blanks
-    around values are kept as sent, since a blank field is itself a finding.
-    """
-    if fmt == "csv":
-        return (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    if fmt == "json":
-        return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-    raise ValueError(f"unsupported record format: {fmt}")

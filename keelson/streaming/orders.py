@@ -3,18 +3,21 @@
 The feed (``shop_orders`` files) is read as a stream in arrival order. Each
 micro-batch is reduced to its latest row per order and written as that
 batch's slice of the orders table (``changes/stream=S/batch_id=N``). Readers see the
-table as the latest row per order over all slices, so a record replaces the
+table as the latest row per order over all it consists of, so a record replaces the
 stored row only when its ``loaded_at`` is later: late and out-of-order records
 are applied by time, never dropped.
 
+Slices do not pile up. Every tenth batch folds the ten slices before it into one part with a single
+row per order, ten such parts are folded into one of the next size, and so on. A
+reader thus meets a few parts and at most ten slices however long the stream has run,
+and each row is rewritten about as often as the number of batches has digits.
+
 Exactly once: the stream's checkpoint records which files belong to which
 batch and which batches committed, and a batch that is re-run after a
 failure reads the same files. Its rows are appended to its slice again;
-since readers take the latest row per order over all slices, copies of a row
-change nothing, so a restart at any point neither loses a record nor applies
-one twice, and nothing is ever deleted. Each batch writes only its own rows;
-nothing rewrites the whole table per batch. ``compact`` writes the folded
-table to a new location when the slices pile up.
+as readers take the latest row per order, copies of a row
+change nothing, and a slice that is folded already is not read again. So a restart at
+any point neither loses a record nor applies one twice, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -24,40 +27,70 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.operators import current_orders
-from keelson.sources.sinks import read_if_written
 from keelson.sources import job_folder, table_path
+from keelson.sources.published import publish, published_parts, read_parts, write_part
 from keelson.sources.schemas import SHOP_ORDERS
+from keelson.sources.sinks import read_if_written
 
 ORDER_COLUMNS = SHOP_ORDERS.fieldNames()
 
 
+def _changes(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    return read_if_written(spark, f"{table_dir}/changes", T.StructType([*SHOP_ORDERS, *T.StructType.fromDDL("stream string, batch_id long")]))
+
+
+def _folded(parts: dict[str, list[str]]) -> dict[str, int]:
+    """The last folded batch of each stream."""
+    return {stream: int(batch) for stream, batch in (entry.split("=") for entry in parts.get("folded", []))}
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, table_dir: str, stream: str = "main") -> None:
-    """Append one micro-batch's latest row per order to the batch's slice.
+    """Append one micro-batch's latest row per order to the batch's slice, and fold slices that are due.
 
     The slice is named by the stream and batch id; a re-run batch appends
     the same rows again, which readers collapse.
     """
     latest = current_orders(batch.select(*ORDER_COLUMNS))
     latest.write.mode("append").parquet(f"{table_dir}/changes/stream={stream}/batch_id={batch_id}")
+    fold_slices(batch.sparkSession, table_dir, stream, batch_id)
+
+
+def fold_slices(spark: SparkSession, table_dir: str, stream: str, batch_id: int, width: int = 10) -> None:
+    """Once ``width`` slices of ``stream`` up to ``batch_id`` are not folded, fold them, and then parts of one size."""
+    parts = published_parts(spark, table_dir)
+    folded = _folded(parts)
+    done = folded.get(stream, -1)
+    if batch_id - done < width:
+        return
+    mine = (F.col("stream") == stream) & (F.col("batch_id") > done) & (F.col("batch_id") <= batch_id)
+    rows, size, orders = _changes(spark, table_dir).where(mine).select(*ORDER_COLUMNS), 1, parts.get("orders", [])
+    while True:
+        orders = [*orders, write_part(current_orders(rows), table_dir, "orders", f"{size}-")]
+        alike = [part for part in orders if part.startswith(f"{size}-")]
+        if len(alike) < width:
+            break
+        rows, size = read_parts(spark, table_dir, "orders", alike, SHOP_ORDERS), size + 1
+        orders = [part for part in orders if part not in alike]
+    publish(spark, table_dir, {"orders": orders, "folded": [f"{s}={b}" for s, b in (folded | {stream: batch_id}).items()]})
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The orders table as of the last committed batch: latest row per order over all slices.
+    """The orders table as of the last committed batch: the latest row per order over folded parts and later slices.
 
     Empty (with the orders schema) before the first batch has been written.
     """
-    changes = read_if_written(spark, f"{table_dir}/changes", SHOP_ORDERS)
+    parts, changes = published_parts(spark, table_dir), _changes(spark, table_dir)
     if changes is None:
         return spark.createDataFrame([], SHOP_ORDERS)
-    return current_orders(changes).select(*ORDER_COLUMNS)
-
-
-def compact(spark: SparkSession, table_dir: str, target: str) -> DataFrame:
-    """Write the current table as one table at a new location ``target`` and return it."""
-    read_current(spark, table_dir).write.mode("errorifexists").parquet(target)
-    return spark.read.schema(SHOP_ORDERS).parquet(target)
+    for stream, batch in _folded(parts).items():
+        changes = changes.where((F.col("stream") != stream) | (F.col("batch_id") > batch))
+    rows = changes.select(*ORDER_COLUMNS)
+    if orders := parts.get("orders"):
+        rows = rows.unionByName(read_parts(spark, table_dir, "orders", orders, SHOP_ORDERS))
+    return current_orders(rows).select(*ORDER_COLUMNS)
 
 
 def start_order_stream(

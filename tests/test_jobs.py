@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from keelson.operators import MaintenanceError
 from keelson.plans import clinical, upkeep
-from keelson.sources import read_records
+from keelson.sources.records import read_records
 from keelson.sources.schemas import PARTICIPANTS, PRODUCT_UPDATES, PRODUCTS
 
 

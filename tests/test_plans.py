@@ -181,4 +181,5 @@ def test_order_lines_are_shuffled_at_most_twice_for_line_details(spark, data_roo
 def test_json_bodies_are_parsed_once_per_row(plans):
     """Jobs that read fields parse a body's values once; the key check needs no values at all."""
     parses = {"response_json_keys": 0, "error_message_check": 1, "api_outcome_reconcile": 1}
-    assert {j: plans[j].toString().count("parseJson") for j in parses} == parses
+    # A reading of fields has an object v; checks of the whole text read it as a string.
+    assert {j: plans[j].toString().count("StructField(v,StructType") for j in parses} == parses

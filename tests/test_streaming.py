@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keelson.operators import current_orders
 from keelson.sources.schemas import SHOP_ORDERS
-from keelson.streaming.orders import read_current, start_order_stream, upsert_batch
+from keelson.sources.published import published_parts
+from keelson.streaming.orders import fold_slices, read_current, start_order_stream, upsert_batch
 
 
 def _order(order_id, day, freight, customer="C-1"):
@@ -77,3 +78,26 @@ def test_empty_feed_gives_an_empty_table(spark):
     start_order_stream(spark, src, os.path.join(root, "orders"), os.path.join(root, "ckpt")).awaitTermination()
     out = read_current(spark, os.path.join(root, "orders"))
     assert out.count() == 0 and out.columns == SHOP_ORDERS.fieldNames()
+
+
+def test_slices_are_folded_and_old_batches_can_be_replayed(spark):
+    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    batches = [[_order(i % 4, (7 * i) % 10, f"{i}.00"), _order(100 + i, 1, "1.00")] for i in range(11)]
+    frames = [spark.createDataFrame(rows, SHOP_ORDERS) for rows in batches]
+    want = current_orders(spark.createDataFrame([r for rows in batches for r in rows], SHOP_ORDERS))
+    want = sorted((r.order_id, r.loaded_at) for r in want.collect())
+    for i, frame in enumerate(frames):
+        upsert_batch(frame, i, root)
+        if i % 3 == 2:
+            fold_slices(spark, root, "main", i, width=3)
+    parts = published_parts(spark, root)
+    assert parts["folded"] == ["main=8"] and [p.split("-")[0] for p in parts["orders"]] == ["2"]
+    got = lambda: sorted((r.order_id, r.loaded_at) for r in read_current(spark, root).collect())
+    assert got() == want
+    # A folded slice is not read any more, so a file that is no Parquet does no harm there.
+    with open(f"{root}/changes/stream=main/batch_id=4/broken.parquet", "w") as file:
+        file.write("no Parquet")
+    assert got() == want
+    upsert_batch(frames[2], 2, root)
+    upsert_batch(frames[10], 10, root)
+    assert got() == want
