@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from keelson.llm.components import connected_components
 from keelson.llm.shingles import shingle_set
 from keelson.llm.storage import written
+from keelson.llm.texts import hand_back_memory, of_texts
 from keelson.operators.joins import join_lookup
 
 BUCKETS = 128
@@ -24,6 +27,8 @@ SAMPLE = 2048
 MOST = np.uint64(2**64 - 1)
 # Up to so many ids (a few MB) are sent to the texts; beyond, texts move to the ids.
 LISTED_IDS = 1_000_000
+# 8 MB of shingle hashes.
+REMEMBERED = 1_000_000
 # Two registers of different minima agree in leading zeros (1 in 3) and in all mantissa bits.
 CHANCE_MATCH = 1 / 3 / 2**MANTISSA_BITS
 
@@ -80,15 +85,12 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``id_col``, ``n_shingles``, ``content`` (hash of the whole shingle set) and ``sketch`` of each row."""
 
-    @F.pandas_udf("n long, content binary, sketch binary")
-    def sketch(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            hashes = shingle_set(text, width)
-            n = len(hashes)
-            out.append((n, xxhash.xxh3_128_digest(hashes.tobytes()), registers(hashes).tobytes()) if n else (0, None, None))
-        return pd.DataFrame(out, columns=["n", "content", "sketch"])
+    def sketch(text: str | None) -> dict:
+        hashes = shingle_set(text, width)
+        n = len(hashes)
+        return {"n": n, "content": xxhash.xxh3_128_digest(hashes.tobytes()) if n else None, "sketch": registers(hashes).tobytes() if n else None}
 
+    sketch = of_texts(sketch, "struct<n: long, content: binary, sketch: binary>")
     made = docs.select(F.col(id_col), sketch(text_col).alias("s"))
     return made.select(id_col, F.col("s.n").alias("n_shingles"), "s.content", "s.sketch")
 
@@ -111,20 +113,31 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wi
     ends = pairs.select("a").union(pairs.select("b")).distinct()
     texts = written(join_lookup(docs.select(F.col(id_col).alias("a"), F.col(text_col).alias("t")), ends, "a", "left_semi", LISTED_IDS), "texts")
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # Shingle sets of texts that were met last: up to ``REMEMBERED`` hashes in all.
         known: dict[str, np.ndarray] = {}
-        out = []
-        for pair in zip(left, right, strict=True):
-            if len(known) > 1000:
-                known.clear()
-            for text in pair:
-                if text not in known:
-                    known[text] = shingle_set(text, width)
-            x, y = (known[text] for text in pair)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(out, dtype=bool)
+        held = 0
+
+        def set_of(text: str) -> np.ndarray:
+            nonlocal held
+            if text not in known:
+                if held > REMEMBERED:
+                    known.clear()
+                    held = 0
+                known[text] = shingle_set(text, width)
+                held += len(known[text])
+            return known[text]
+
+        for left, right in batches:
+            out = []
+            for a, b in zip(left, right, strict=True):
+                x, y = set_of(a.as_py()), set_of(b.as_py())
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                out.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield pa.array(out, pa.bool_())
+        known.clear()
+        hand_back_memory()
 
     both = pairs.join(texts.withColumnRenamed("t", "t_a"), "a").join(texts.select(F.col("a").alias("b"), F.col("t").alias("t_b")), "b")
     return both.where(similar("t_a", "t_b")).select("a", "b")
@@ -138,13 +151,12 @@ def _level(n: np.ndarray) -> np.ndarray:
 def _samples(docs: DataFrame, nodes: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """``node`` and ``hashes`` of the documents in ``nodes``: the full set, or its lowest hashes if it is large."""
 
-    @F.pandas_udf("binary")
-    def sample(texts: pd.Series) -> pd.Series:
-        sets = (shingle_set(text, width) for text in texts)
-        return pd.Series([s[s <= MOST >> np.uint64(_level(len(s)))].tobytes() for s in sets])
+    def sample(text: str | None) -> bytes:
+        hashes = shingle_set(text, width)
+        return hashes[hashes <= MOST >> np.uint64(_level(len(hashes)))].tobytes()
 
     wanted = join_lookup(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("t")), nodes, "node", "left_semi", LISTED_IDS)
-    return wanted.select("node", sample("t").alias("hashes"))
+    return wanted.select("node", of_texts(sample, "binary")("t").alias("hashes"))
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
@@ -261,9 +273,24 @@ def near_duplicates(
 
     A text without words (or null) has no shingles and is linked with nothing. A
     row without id takes no part in links: its ``component_id`` is null and it is
-    kept. Rows that repeat an id are judged each by its own text. An
+    kept. Rows that repeat an id are judged each by its own text: they are first
+    written with row numbers, which stand in for the ids. An
     empty table gives an empty result. Ids are whole numbers.
     """
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows, ids = named.agg(F.count("id"), F.count_distinct("id")).first()
+    if rows == ids:
+        return _linked(docs, id_col, text_col, percent, width, block)
+    numbered = written(named.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    linked = _linked(numbered.where("id is not null"), "row", "text", percent, width, block).join(numbered.select("row", "id"), "row")
+    lowest = linked.groupBy("component_id").agg(F.min("id").alias("lowest"))
+    known = linked.join(lowest, "component_id").select("id", "n_shingles", F.col("lowest").alias("component_id"), (F.col("id") == F.col("lowest")).alias("kept"))
+    unnamed = sketches(numbered.where("id is null"), "id", "text", width).select("id", "n_shingles", F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept"))
+    return known.union(unnamed).withColumnRenamed("id", id_col)
+
+
+def _linked(docs: DataFrame, id_col: str, text_col: str, percent: int, width: int, block: int) -> DataFrame:
+    """``near_duplicates`` of rows whose ids do not repeat."""
     similarity = percent / 100
     sketched = written(sketches(docs, id_col, text_col, width), "sketches")
     classes = written(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.labels import fold_of, labelled_sample
+from keelson.llm.texts import hand_back_memory, of_texts
 
 STATISTICS = (
     "log_bytes", "log_words", "lower", "upper", "digits", "white", "stops", "bars", "marks", "beyond_ascii",
@@ -118,20 +119,18 @@ def score_quality(
     rows score alike.
     """
 
-    @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series([statistics(text) for text in texts])
-
+    measured = of_texts(lambda text: statistics(text).tolist(), "array<double>")
     sample = labelled_sample(docs, labels, label, folds, held_out, sample_rows, id_col, text_col)
     known = sample.select(measured("text").alias("x"), "label").toPandas()
     rows = np.array(known["x"].tolist()).reshape(-1, len(STATISTICS))
     trees = docs.sparkSession.sparkContext.broadcast(fit_trees(rows, known["label"].to_numpy(dtype=float)))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        if not len(texts):
-            return pd.Series([], dtype="float64")
-        return pd.Series(trees.value.predict(np.stack([statistics(text) for text in texts])))
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = np.array([statistics(text.as_py()) for text in texts]).reshape(-1, len(STATISTICS))
+            yield pa.array(trees.value.predict(found))
+        hand_back_memory()
 
     held = F.coalesce(fold_of(id_col, folds) == held_out, F.lit(False))
     scored = docs.select(F.col(id_col), *keep, held.alias("held_out"), score(text_col).alias("score"))

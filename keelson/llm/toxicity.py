@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.labels import fold_of, labelled_sample
 from keelson.llm.shingles import mix, word_hashes
+from keelson.llm.texts import of_texts
 
 # Cyrillic and Greek letters that look like Latin ones, and the Latin ones.
 LOOKALIKES = ("авекмнорстухіјѕԁһɡαβεικνορτυχ", "abekmhopctyxijsdhgabeiknoptux")
@@ -24,6 +24,11 @@ _SIGNS = str.maketrans("@$", "as")
 _BREAKS = re.compile(r"[\W_]+")
 # A sign stands for a letter where one follows it.
 _SIGNED = re.compile(r"[@$](?=[^\W\d_])")
+# Letters of scripts that write no blanks between words: Thai, Lao, Burmese, Khmer, kana, Han.
+UNSPACED = "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]"
+_UNSPACED_RUN = re.compile(f"{UNSPACED}+")
+# Beginnings of up to so many letters are learned; a longer word is learned as a whole besides.
+LONGEST = 24
 
 
 def folded(text: str | None) -> str:
@@ -34,8 +39,28 @@ def folded(text: str | None) -> str:
     return f" {_BREAKS.sub(' ', text).strip()} "
 
 
+def word_count(words: str) -> float:
+    """Words of folded text; two letters of a script without blanks count as one."""
+    unspaced = 0 if words.isascii() else sum(map(len, _UNSPACED_RUN.findall(words)))
+    return max(words.count(" ") - 1 + unspaced / 2, 1)
+
+
+def wholes(word: str, shortest: int) -> list[str]:
+    """Entries that a word gives as they stand, beside its beginnings: itself, with a blank at the end, if it is short
+    or very long, and all that two to four letters in a row spell where a script has no blanks."""
+    out = [f"{word} "] if not shortest <= len(word) <= LONGEST else []
+    if not word.isascii():
+        for run in _UNSPACED_RUN.findall(word):
+            out += [run[i : i + n] for n in (2, 3, 4) for i in range(len(run) - n + 1)]
+    return out
+
+
 class Lexicon:
-    """Word beginnings with weights, and phrases in which they are harmless."""
+    """Entries with weights, and phrases in which they are harmless.
+
+    An entry is the beginning of a word, or with a blank at its end a whole word. One in a script without
+    blanks between words is found anywhere.
+    """
 
     def __init__(self, weights: dict[str, float], exceptions: list[str] = (), middle: float = 1.0):
         self.weights, self.exceptions, self.middle = weights, list(exceptions), middle
@@ -49,7 +74,7 @@ class Lexicon:
         if self.automaton is None:
             self.automaton = ahocorasick.Automaton()
             for entry in self.weights:
-                self.automaton.add_word(f" {entry}", (False, entry))
+                self.automaton.add_word(entry if _UNSPACED_RUN.match(entry) else f" {entry}", (False, entry))
             for phrase in self.exceptions:
                 self.automaton.add_word(f" {phrase} ", (True, phrase))
             self.automaton.make_automaton()
@@ -63,7 +88,7 @@ class Lexicon:
 
     def density(self, words: str) -> float:
         """Weight of all hits for each word of folded ``words``."""
-        return sum(self.weights[entry] for _, entry in self.hits(words)) / max(words.count(" ") - 1, 1)
+        return sum(self.weights[entry] for _, entry in self.hits(words)) / word_count(words)
 
     def score(self, text: str | None) -> float:
         """0 without hits, one half at the density ``middle``, rising towards 1."""
@@ -125,8 +150,9 @@ def middle_density(density: np.ndarray, toxic: np.ndarray) -> float:
 def learn_lexicon(sample: DataFrame, shortest: int = 4, least: int = 3, purity: float = 0.95) -> Lexicon:
     """Learn entries, weights, exception phrases and the middle density from ``text`` and ``label`` (1: toxic).
 
-    Candidates are beginnings of at least ``shortest`` letters of folded words,
-    counted by Spark over the whole sample, of which at least ``purity`` lies in
+    Candidates are beginnings of ``shortest`` to ``LONGEST`` letters of folded words, shorter and longer words as
+    a whole, and runs of two to four letters in scripts without blanks. They are
+    counted by Spark over the whole sample; at least ``purity`` of them must lie in
     toxic texts. Near copies of a toxic text count once, and an entry must be
     found so often that chance would hardly bring about one such entry among
     all. ``choose_entries`` takes the entries; each weighs the logarithm of its odds. A phrase of two words around an entry that ``least`` clean texts
@@ -134,35 +160,37 @@ def learn_lexicon(sample: DataFrame, shortest: int = 4, least: int = 3, purity:
     reaches Spark's driver. Without toxic texts the lexicon is empty.
     """
 
-    @F.pandas_udf("array<string>")
-    def words_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(dict.fromkeys(w[:24] for w in folded(t).split() if len(w) >= shortest)) for t in texts])
+    def words(text: str | None) -> list[str]:
+        held = dict.fromkeys(folded(text).split())
+        return list(dict.fromkeys([*(w[:LONGEST] for w in held if len(w) >= shortest), *(e for w in held for e in wholes(w, shortest))]))
 
+    def entries_of(word: str) -> list[str]:
+        return [word] if word[-1] == " " or _UNSPACED_RUN.match(word) else [word[:i] for i in range(shortest, len(word) + 1)]
+
+    words_of = of_texts(words, "array<string>")
     worded = sample.select("label", F.monotonically_increasing_id().alias("doc"), words_of("text").alias("words"))
     toxic = F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0))
     by_word = worded.select("label", F.explode("words").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("n"))
     beginnings = F.transform(F.sequence(F.lit(shortest), F.length("word")), lambda i: F.substring("word", F.lit(1), i))
-    entries = by_word.select("label", "n", F.explode(beginnings).alias("entry")).groupBy("entry").agg(
+    fixed = F.col("word").endswith(" ") | F.col("word").rlike(f"^{UNSPACED}")
+    entries = by_word.select("label", "n", F.explode(F.when(fixed, F.array("word")).otherwise(beginnings)).alias("entry")).groupBy("entry").agg(
         toxic.alias("toxic"), F.sum("n").alias("all")
     )
     total, share = entries.count(), sample.agg(F.avg("label")).first()[0] or 0.5
     pure = entries.where((F.col("toxic") >= least) & (F.col("toxic") >= purity * F.col("all"))).collect()
     clean = {r["entry"]: r["all"] - r["toxic"] for r in pure}
     bad = distinct_texts([r["words"] for r in worded.where("label = 1").select("words").toLocalIterator()])
-    found = Counter(e for words in bad for e in {w[:i] for w in words for i in range(shortest, len(w) + 1)} & clean.keys())
+    found = Counter(e for words in bad for e in {e for w in words for e in entries_of(w)} & clean.keys())
     rare = np.log(max(total, 1)) / -np.log(min(max(share, 0.01), 0.5))
     lexicon = Lexicon(choose_entries(found, clean, max(least, rare)))
 
-    @F.pandas_udf("words long, entries array<string>, phrases array<array<string>>")
-    def contexts(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            words = folded(text)
-            hits = lexicon.hits(words)
-            around = [[" ".join(words[:at].split()[-1:] + words[at:].split(" ", 1)[:1]), " ".join(words[at:].split(" ", 2)[:2])] for at, _ in hits]
-            rows.append((max(words.count(" ") - 1, 1), [e for _, e in hits], around))
-        return pd.DataFrame(rows, columns=["words", "entries", "phrases"])
+    def context(text: str | None) -> dict:
+        words = folded(text)
+        hits = lexicon.hits(words)
+        around = [[" ".join(words[:at].split()[-1:] + words[at:].split(" ", 1)[:1]), " ".join(words[at:].split(" ", 2)[:2])] for at, _ in hits]
+        return {"words": word_count(words), "entries": [e for _, e in hits], "phrases": around}
 
+    contexts = of_texts(context, "struct<words: double, entries: array<string>, phrases: array<array<string>>>")
     seen = sample.select("label", contexts("text").alias("c")).select("label", "c.*").collect()
     held = {k: Counter(p for r in seen if r["label"] == k for p in {p for pair in r["phrases"] for p in pair if " " in p}) for k in (0, 1)}
     lexicon.exceptions = sorted(p for p, n in held[0].items() if n >= least and p not in held[1])
@@ -188,10 +216,7 @@ def score_toxicity(
     sample = labelled_sample(docs, labels, label, folds, held_out, sample_rows, id_col, text_col)
     lexicon = docs.sparkSession.sparkContext.broadcast(learn_lexicon(sample))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([lexicon.value.score(text) for text in texts], dtype="float64")
-
+    score = of_texts(lambda text: lexicon.value.score(text), "double")
     held = F.coalesce(fold_of(id_col, folds) == held_out, F.lit(False))
     scored = docs.select(F.col(id_col), *keep, held.alias("held_out"), score(text_col).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

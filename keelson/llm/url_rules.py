@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.components import connected_components
+from keelson.llm.storage import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -69,7 +70,7 @@ def judge_urls(
     url, or null) and ``verdict``. Urls are aliases when links join them: a
     redirect (columns ``source`` and ``target`` of ``redirects``), the canonical link or
     refresh that a page declares in its HTML, or the plain form that urls of one
-    page share. Where no rule fits a url, any alias that a rule allows
+    page share, the ends of redirects and declared links included. Where no rule fits a url, any alias that a rule allows
     lets it through, else any that a rule blocks stops it, else it is allowed.
 
     Components of the alias graph come from ``connected_components``; an alias
@@ -81,11 +82,17 @@ def judge_urls(
     rows = pages.select(F.col(id_col), url.alias("_url"), host_of(url).alias("host"), path_of(url).alias("path"))
     real = pages.where(url.contains("://"))
     links = real.select(url.alias("a"), plain_form(url).alias("b"))
+    moved = []
     if html_col:
-        links = links.union(real.select(url, declared_target(url, F.col(html_col))))
+        moved.append(real.select(url.alias("a"), declared_target(url, F.col(html_col)).alias("b")))
     if redirects is not None:
-        links = links.union(redirects.select("source", "target"))
-    aliases = connected_components(links, "a", "b")
+        moved.append(redirects.select(F.col("source").alias("a"), F.col("target").alias("b")))
+    for ends in moved:
+        ends = ends.where("a is not null and b is not null")
+        links = links.union(ends)
+        for end in ("a", "b"):
+            links = links.union(ends.where(F.col(end).contains("://")).select(end, plain_form(F.col(end))))
+    aliases = written(connected_components(links, "a", "b"), "aliases")
     ruled = aliases.withColumn("r", matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
     # 'allow' comes before 'block', so the least verdict is the one that takes precedence.
     decided = ruled.groupBy("component").agg(F.min("r").alias("_carried")).where("_carried is not null")

@@ -43,7 +43,7 @@ def best_of_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray,
     floor: np.ndarray, k: int, chunk: int = 512, head: int = 16,
 ) -> list[tuple[int, int, int]]:
-    """(query, vector, score) of every vector of the block that can be among a query's ``k`` best.
+    """(place of the query, vector, score) of every vector of the block that can be among a query's ``k`` best.
 
     Vectors are taken by falling length, ``chunk`` at a time. ``floor`` is a score
     that each query's ``k``-th best is known to reach. On the rotated axes, the
@@ -81,7 +81,7 @@ def best_of_block(
                 best[q] = sorted(merged)[:k]
                 if len(best[q]) == k:
                     floor[q] = max(floor[q], -best[q][-1][0])
-    return [(int(query_ids[q]), v, -s) for q, found in enumerate(best) for s, v in found]
+    return [(q, v, -s) for q, found in enumerate(best) for s, v in found]
 
 
 def top_inner_products(
@@ -97,14 +97,15 @@ def top_inner_products(
 
     Vectors are dealt by falling length into blocks of about ``block_rows``. The
     longest block is searched first and gives each query a floor for its
-    ``k``-th best score; then blocks of queries meet blocks of vectors, and
-    each meeting prunes by ``best_of_block``. A task holds one block of each, a
+    ``k``-th best score; then blocks of queries meet the blocks whose longest
+    vector can still reach a floor, and each meeting prunes by ``best_of_block``. A task holds one block of each, a
     block pair returns at most ``k`` rows a query, and nothing is collected but
     the ``sample`` vectors that fit the rotation, which has no say in the result.
 
     Rows without id, and vectors that are null or hold a null or non-finite
     component, take no part. A shorter vector counts as padded with zeros. Rows
-    that repeat an id are separate candidates. An empty table gives an empty result.
+    that repeat an id are separate candidates and separate queries, none a
+    candidate for another of its id. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -114,7 +115,7 @@ def top_inner_products(
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     clean = written(clean.withColumn("length", F.sqrt(squares)), "vectors")
     total, width = clean.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    result = "query_id long, vec_id long, score long"
+    result = "query long, query_id long, vec_id long, score long"
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(width, 1)
@@ -123,43 +124,55 @@ def top_inner_products(
     def pack_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), block_rows):
-                yield _pack(frame.iloc[at : at + block_rows], int(frame["number"].iloc[at]), width)
+                part = frame.iloc[at : at + block_rows]
+                yield _pack(part, int(part["number"].iloc[0]), width).assign(longest=[part["length"].max()])
 
     count = -(-total // block_rows)
     ranged = clean.repartitionByRange(count, F.col("length").desc(), "id").sortWithinPartitions(F.col("length").desc(), "id")
     numbered = ranged.withColumn("number", F.monotonically_increasing_id())
-    blocks = written(numbered.mapInPandas(pack_sorted, BLOCK), "blocks")
+    blocks = written(numbered.mapInPandas(pack_sorted, f"{BLOCK}, longest double"), "blocks")
     groups = -(-total // (every * query_rows))
-    queries = clean.where(F.col("id") % every == 0).withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-    query_blocks = written(
-        queries.groupBy("group").applyInPandas(lambda key, frame: _pack(frame, int(key[0]), width), BLOCK), "queries"
-    ).select(F.col("block").alias("group"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
+    asked = clean.where(F.col("id") % every == 0).withColumn("query", F.monotonically_increasing_id())
+    asked = written(asked.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups))), "asked")
+
+    def pack_queries(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        return _pack(frame, int(key[0]), width).assign(queries=[frame["query"].to_numpy(dtype=np.int64).tobytes()])
+
+    query_blocks = written(asked.groupBy("group").applyInPandas(pack_queries, f"{BLOCK}, queries binary"), "queries").select(
+        F.col("block").alias("group"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "queries"
+    )
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 ids, held = _unpack(row, width)
-                query_ids = np.frombuffer(row.q_ids, dtype=np.int64)
-                asked = np.frombuffer(row.q_vectors, dtype=np.int64).reshape(-1, width)
+                query_ids, queries = np.frombuffer(row.q_ids, dtype=np.int64), np.frombuffer(row.queries, dtype=np.int64)
+                vectors = np.frombuffer(row.q_vectors, dtype=np.int64).reshape(-1, width)
                 known = dict(row.floors) if row.floors is not None else {}
-                floor = np.array([known.get(int(q), -np.inf) for q in query_ids], dtype=np.float64)
-                found = best_of_block(query_ids, asked, ids, held, axes, floor, k)
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
-
-    def meet(asked: DataFrame, held: DataFrame) -> DataFrame:
-        # Each block of queries is sent to every block of vectors: queries are the smaller side.
-        names = held.agg(F.collect_list("block")).first()[0]
-        sent = asked.withColumn("block", F.explode(F.lit(names).cast("array<long>")))
-        return sent.join(held, "block").repartition(max(1, min(len(names) * groups, 100_000)), "block", "group").mapInPandas(search, result)
-
-    first = blocks.agg(F.min("block")).first()[0]
-    none = F.lit(None).cast("map<long,long>")
-    top = written(meet(query_blocks.withColumn("floors", none), blocks.where(F.col("block") == first)), "first")
-    floors = top.groupBy("query_id").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    by_group = floors.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group")).agg(
-        F.map_from_entries(F.collect_list(F.struct("query_id", "floor"))).alias("floors")
+                floor = np.array([known.get(int(q), -np.inf) for q in queries], dtype=np.float64)
+                found = [(queries[q], query_ids[q], v, s) for q, v, s in best_of_block(query_ids, vectors, ids, held, axes, floor, k)]
+                yield pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"], dtype="int64")
+
+    spans = sorted(((r["longest"], r["block"]) for r in blocks.select("block", "longest").collect()), reverse=True)
+
+    def meet(asked: DataFrame, among: list[tuple[float, int]]) -> DataFrame:
+        # Blocks of queries, the smaller side, are sent to the blocks of vectors that are long enough for one of them.
+        lengths, names = F.lit([n for n, _ in among]).cast("array<double>"), F.lit([b for _, b in among]).cast("array<long>")
+        reached = F.size(F.filter(lengths, lambda n: n * (1 + 1e-9) >= F.col("least")))
+        sent = asked.withColumn("block", F.explode(F.slice(names, F.lit(1), reached)))
+        return sent.join(blocks, "block").repartition(max(1, min(len(among) * groups, 100_000)), "block", "group").mapInPandas(search, result)
+
+    first = [span for span in spans if span[1] == spans[0][1]]
+    unknown = {"floors": F.lit(None).cast("map<long,long>"), "least": F.lit(float("-inf"))}
+    top = written(meet(query_blocks.withColumns(unknown), first), "first")
+    floors = top.groupBy("query").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
+    # The shortest vector that can reach a query's floor has the length floor / length of the query.
+    needed = F.when(F.col("length") > 0, F.col("floor") / F.col("length")).when(F.col("floor") > 0, float("inf"))
+    by_group = asked.select("query", "group", "length").join(floors, "query", "left").groupBy("group").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("floor").isNotNull(), F.struct("query", "floor")))).alias("floors"),
+        F.min(F.coalesce(needed, F.lit(float("-inf")))).alias("least"),
     )
-    others = meet(query_blocks.join(by_group, "group", "left"), blocks.where(F.col("block") != first)) if count > 1 else top.limit(0)
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    others = meet(query_blocks.join(by_group, "group"), [span for span in spans if span not in first])
+    best = Window.partitionBy("query").orderBy(F.col("score").desc(), "vec_id")
     ranked = top.union(others).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -29,6 +29,24 @@ def test_search_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_search_reaches_every_block(spark):
+    """Small Arrow batches make many blocks of few vectors, and one id stands for two queries."""
+    rng = random.Random(7)
+    rows = [(i, [float(rng.randint(-9, 9)) for _ in range(8)]) for i in [*range(900), 100]]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = []
+    for q, own in rows:
+        if q % 100 == 0:
+            best = sorted((-sum(a * b for a, b in zip(own, v, strict=True)), i) for i, v in rows if i != q)[:10]
+            want += [(q, rank, i, int(-s)) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_search_on_few_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert top_inner_products(spark.createDataFrame([], schema)).count() == 0
@@ -55,8 +73,10 @@ def test_rules_and_aliases(spark):
         (9, "http://net", None, "x"),
         (10, "https://moved.com/e/?utm_source=feed#top", None, "x"),
         (None, "http://shop.org/", None, "x"),
+        (11, "https://end.com/x", None, "x"),
+        (12, "http://start.com/y/", page.format("http://end.com/x?ref=a"), "x"),
     ]
-    redirects = spark.createDataFrame([("https://moved.com/e", "https://shop.org/e"), ("http://mixed.com/c", "https://shop.org/c"), (None, "x")], "source string, target string")
+    redirects = spark.createDataFrame([("https://moved.com/e", "https://shop.org/e"), ("http://mixed.com/c", "https://shop.org/c"), ("http://end.com/x/", "https://shop.org/f"), (None, "x")], "source string, target string")
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, verdict string")
     got = sorted(map(tuple, judge_urls(pages, RULES, redirects=redirects).collect()), key=str)
     assert got == sorted([
@@ -72,6 +92,8 @@ def test_rules_and_aliases(spark):
         (9, "net", "", None, "allow"),
         (10, "moved.com", "/e/", None, "block"),
         (None, "shop.org", "/", "shop.org/", "block"),
+        (11, "end.com", "/x", None, "block"),
+        (12, "start.com", "/y/", None, "block"),
     ], key=str)
     assert judge_urls(pages.limit(0), RULES).count() == 0
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {"allow"}
