@@ -7,6 +7,8 @@ reads it from there. All but the last return the columns of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ from keelson.llm.toxicity import score_toxicity
 from keelson.sources.tables import read_table
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the whole row as ``document``, which a classifier hands on with its decision."""
-    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+def _judged(score: Callable, docs: DataFrame, labels: DataFrame, wanted: int) -> DataFrame:
+    """The rows that a classifier predicts to be ``wanted``; columns are renamed meanwhile, so that its own cannot clash."""
+    own = docs.toDF(*[f"own_{c}" for c in docs.columns])
+    others = [c for c in own.columns if c != "own_doc_id"]
+    scored = score(own, labels.withColumnRenamed("doc_id", "own_doc_id"), id_col="own_doc_id", text_col="own_text", keep=others)
+    return scored.where(F.col("predicted") == wanted).select(*[F.col(f"own_{c}").alias(c) for c in docs.columns])
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -31,19 +36,20 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents of low quality."""
-    scored = score_quality(_whole(docs), read_table(spark, tables_dir, "labels"), keep=["document"])
-    return scored.where("predicted = 1").select("document.*")
+    """Drop documents of low quality; a null or empty text is judged like any other."""
+    return _judged(score_quality, docs, read_table(spark, tables_dir, "labels"), 1)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop toxic documents."""
-    scored = score_toxicity(_whole(docs), read_table(spark, tables_dir, "labels"), keep=["document"])
-    return scored.where("predicted = 0").select("document.*")
+    """Drop toxic documents; a null or empty text is not toxic."""
+    return _judged(score_toxicity, docs, read_table(spark, tables_dir, "labels"), 0)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that of lowest id; one without id only if none has any."""
+    """Keep one document of each group of near copies, that of lowest id; one without id only if none has any.
+
+    Texts without words, null and empty ones included, are near copies of nothing and stay.
+    """
     keyed = _keyed(docs)
     groups = near_duplicates(keyed.select("row", "document.text"), id_col="row").select("row", "component_id")
     ranked = groups.join(keyed.select("row", "document.doc_id"), "row")
