@@ -69,6 +69,35 @@ def with_ordinal(
     )
 
 
+def with_running_total(
+    df: DataFrame, group: list[str], order_by: list[str], value: str, name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows before each row of its ``group``, in ``order_by`` order (first row: 0).
+
+    ``group`` and ``order_by`` together are unique. Rows are range-partitioned by both, so a
+    group with a third of all rows is spread over many tasks. Sums run within each range; a
+    group that goes on from one range to the next takes up the sum so far. Only one
+    group can cross each border between ranges, so the table of those sums is broadcast safely.
+    """
+    n = num_partitions or _default_parts(df)
+    # Written once: range bounds are sampled, and a second evaluation could draw others.
+    ranged = materialize(df.repartitionByRange(n, *group, *order_by).withColumn(_PID, F.spark_partition_id()))
+    before = (Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(*before)
+    carried = (
+        ranged.groupBy(*group, _PID).agg(F.sum(value).alias("_seq_sum"))
+        .withColumn("_seq_carried", F.sum("_seq_sum").over(earlier))
+        .where("_seq_carried is not null")
+        .select(*[F.col(c).alias(f"_seq_g_{c}") for c in group], F.col(_PID).alias("_seq_g_part"), "_seq_carried")
+    )
+    same = ranged[_PID] == carried["_seq_g_part"]
+    for c in group:
+        same = same & ranged[c].eqNullSafe(carried[f"_seq_g_{c}"])
+    inside = Window.partitionBy(_PID, *group).orderBy(*order_by).rowsBetween(*before)
+    total = F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.coalesce("_seq_carried", F.lit(0))
+    return ranged.join(F.broadcast(carried), same, "left").withColumn(name, total).select(*df.columns, name)
+
+
 def with_rank(
     df: DataFrame,
     column: str,

@@ -103,6 +103,10 @@ JOBS = {
     "api_records_from_files": api.api_records_from_files,
     "study_table_rebuild": clinical.study_table_rebuild,
     "team_order_totals": retail.team_order_totals,
+    "open_order_allocation": retail.open_order_allocation,
+    "product_companions": retail.product_companions,
+    "gdm_group_comparison": clinical.gdm_group_comparison,
+    "gdm_risk_factors": clinical.gdm_risk_factors,
     "retail_schema_load": upkeep.retail_schema_load,
     "product_renumber": upkeep.product_renumber,
     "customer_merge": upkeep.customer_merge,

@@ -8,6 +8,7 @@ participant while lab and birth rows may repeat.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,11 +31,18 @@ from keelson.functions import (
 )
 from keelson.operators import crosstab_counts, key_violations, orphans, with_batches
 from keelson.operators.joins import join_lookup
+from keelson.operators.regression import logistic_fit
 from keelson.sources import job_folder, materialize, read_table
+from keelson.sources.definitions import values
 from keelson.sources.published import publish, published_parts, read_parts, read_published, replace_table, write_part
 from keelson.sources.schemas import PARTICIPANTS
 from keelson.sources.sinks import read_routed, write_routed
 
+# What the two groups of participants are compared by.
+COMPARED = (
+    "family_history", "previous_gdm", "ghp", "pre_eclampsia", "still_birth", "ogtt_high_10", "hba1c_v3",
+    "hb_change_percent", "ohd_v1", "ohd_v3", "birth_weight", "apgar_1_min", "apgar_5_min", "birth_injury_fracture",
+)
 BATCH_MANIFEST = "batch_id long, row_count long, highest_key long"
 
 
@@ -351,3 +359,54 @@ def clinical_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
         v = key_violations(t, ["participant_id"]).select(F.lit(name).alias("table_name"), "participant_id", "row_count")
         out = v if out is None else out.unionByName(v)
     return out
+
+
+def gdm_group_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Participants with and without GDM compared by history, lab values and birth outcomes.
+
+    One row per measure and group, also for a group without participants. All measures are
+    summed in one pass over the joined rows and only then turned into rows.
+    """
+    people = read_table(spark, base_dir, "participants").withColumn(
+        "still_birth", F.when(F.col("still_birth") == "1", 1).when(F.col("still_birth") == "0", 0)
+    )
+    lab = read_table(spark, base_dir, "lab_results").where("diagnosed_gdm in (0, 1)").dropDuplicates(["participant_id"])
+    births = read_table(spark, base_dir, "birth_outcomes").dropDuplicates(["participant_id"])
+    summed = (
+        people.join(lab, "participant_id")
+        .join(births, "participant_id", "left")
+        .groupBy("diagnosed_gdm")
+        .agg(
+            F.count(F.lit(1)).alias("participants"),
+            *[
+                F.struct(F.count(c).alias("with_value"), mean_as_double(c).alias("mean_value"), F.stddev_samp(c).alias("std_dev")).alias(c)
+                for c in COMPARED
+            ],
+        )
+    )
+    groups = values(spark, [(1, "with_GDM"), (0, "Non_GDM")], "diagnosed_gdm int, gdm_status string")
+    measures = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("of")) for c in COMPARED]))
+    rows = groups.join(summed, "diagnosed_gdm", "left").select("gdm_status", "participants", measures.alias("m"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return rows.select(
+        "m.measure", "gdm_status", count("participants").alias("participants"), count("m.of.with_value").alias("with_value"),
+        "m.of.mean_value", "m.of.std_dev",
+    )
+
+
+def gdm_risk_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odds ratios of a GDM diagnosis for family history, an earlier GDM and early vitamin D (per 10 units).
+
+    Each is adjusted for the others by one logistic regression, with a 95 % interval. Participants
+    with a missing value take no part. Where the data fix no finite ratio, all three are null.
+    """
+    people = read_table(spark, base_dir, "participants").select("participant_id", "family_history", "previous_gdm")
+    lab = read_table(spark, base_dir, "lab_results").select("participant_id", "diagnosed_gdm", "ohd_v1")
+    known = people.dropna().join(lab.dropna().where("diagnosed_gdm in (0, 1)").dropDuplicates(["participant_id"]), "participant_id")
+    factors = ["family_history", "previous_gdm", "ohd_v1"]
+    fit = logistic_fit(known.withColumn("ohd_v1", F.col("ohd_v1") / 10), "diagnosed_gdm", factors[:2], "ohd_v1")
+    rows = [(f, fit.rows, None, None, None) for f in factors]
+    if fit.coefficients:
+        found = zip(factors, fit.coefficients[1:], fit.errors[1:], strict=True)
+        rows = [(f, fit.rows, *(float(np.exp(b + z * e)) for z in (0, -1.96, 1.96))) for f, b, e in found]
+    return values(spark, rows, "factor string, participants long, odds_ratio double, ci_low double, ci_high double")

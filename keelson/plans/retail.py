@@ -30,7 +30,7 @@ from keelson.operators import (
     top_key_by_count,
     with_neighbours,
 )
-from keelson.operators.sequence import with_rank
+from keelson.operators.sequence import with_rank, with_running_total
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.sinks import write_table
 
@@ -534,3 +534,56 @@ def team_order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.select("employee_id", "own_orders").join(teams, "employee_id").select(
         "employee_id", "own_orders", "team_size", "team_orders", "team_freight"
     )
+
+
+def open_order_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock on hand dealt to orders not yet shipped, oldest first, with what each still lacks.
+
+    Repeated lines count once. A row takes what the earlier rows of its product left, so it
+    can be filled in part. Units asked for before a row come from a distributed running total,
+    so the best-selling product is not worked through in one task.
+    """
+    open_orders = _orders(spark, base_dir).where("shipped_date is null").select("order_id", "order_date")
+    products = read_table(spark, base_dir, "products")
+    stock = products.select("product_id", F.greatest(F.coalesce("units_in_stock", F.lit(0)), F.lit(0)).cast("long").alias("stock"))
+    lines = read_table(spark, base_dir, "order_lines").where("quantity > 0")
+    wanted = (
+        lines.join(open_orders, "order_id")
+        .distinct()
+        .groupBy("order_id", "product_id", "order_date")
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(stock, "product_id")
+    )
+    queued = with_running_total(wanted, ["product_id"], ["order_date", "order_id"], "quantity", "earlier")
+    left = F.greatest(F.col("stock") - F.col("earlier"), F.lit(0))
+    return queued.withColumn("allocated", F.least("quantity", left)).select(
+        "order_id", "product_id", "order_date", "quantity", "allocated", (F.col("quantity") - F.col("allocated")).alias("backordered")
+    )
+
+
+def product_companions(spark: SparkSession, base_dir: str, companions: int = 5) -> DataFrame:
+    """For each product, the other products most often bought in the same order, with their lift.
+
+    Lift compares the orders that hold both with those expected if the two were bought
+    independently. Each pair of an order is met once, from its smaller id, and counted before the
+    shuffle; an order holds few different products, so pairs stay in proportion to lines.
+    """
+    lines = read_table(spark, base_dir, "order_lines").select("order_id", "product_id")
+    products = read_table(spark, base_dir, "products").select("product_id")
+    orders = read_table(spark, base_dir, "shop_orders").select("order_id")
+    baskets = lines.join(products, "product_id", "left_semi").join(orders, "order_id", "left_semi").distinct()
+    baskets = materialize(baskets)
+    total = baskets.select("order_id").distinct().count()
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+
+    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = baskets.join(other, "order_id").where("product_id < companion_id")
+    pairs = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
+    turned = pairs.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "orders_together")
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
+    ranked = pairs.union(turned).withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= companions)
+    both = ranked.join(held, "product_id").join(
+        held.select(F.col("product_id").alias("companion_id"), F.col("held").alias("companion_held")), "companion_id"
+    )
+    lift = F.col("orders_together") * F.lit(total) / (F.col("held") * F.col("companion_held"))
+    return both.select("product_id", "companion_id", "companion_rank", "orders_together", lift.alias("lift"))
