@@ -16,9 +16,9 @@ FRACTION = 0.25
 def sketch(text: Column, width: int = 5, fraction: float = FRACTION) -> Column:
     """The sorted distinct hashes of ``width``-word shingles that lie below ``fraction`` of the hash range.
 
-    The bound is the same for every text, so sketches of parts merge into that
-    of the whole by union, and a short text's sketch is still found within a
-    long one's. The lowest hash stays in any case: a text with words never
+    The bound is the same for every text, so ``merged`` sketches of parts are that
+    of the whole, and a short text's sketch is still found within a
+    long one's. Where no hash lies below the bound the lowest one stands in: a text with words never
     has an empty sketch. Hashes have 32 bits. A text of fewer words is one shingle.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
@@ -37,6 +37,13 @@ def sketch(text: Column, width: int = 5, fraction: float = FRACTION) -> Column:
     return F.get(F.transform(F.transform(F.array(words), hashes), lowest), F.lit(0))
 
 
+def merged(a: str | Column, b: str | Column, fraction: float = FRACTION) -> Column:
+    """The sketch of all shingles of two sketches made with the same ``fraction``."""
+    both = F.array_sort(F.array_union(a, b))
+    below = F.filter(both, lambda x: x < int(2**32 * fraction))
+    return F.when(F.size(below) > 0, below).otherwise(F.slice(both, 1, 1))
+
+
 def likeness(a: str | Column, b: str | Column) -> Column:
     """Estimated Jaccard similarity of two sketches; two empty ones are alike."""
     union = F.size(F.array_union(a, b))
@@ -54,27 +61,37 @@ def written_out(hashes: str | Column) -> Column:
     return F.array_join(F.transform(hashes, lambda x: F.lower(F.hex(x))), " ")
 
 
-def with_next(docs: DataFrame, id_col: str, order: list[str], values: dict[str, str]) -> DataFrame:
-    """Add values of the next row by ascending ``id_col`` (after the last row: of the first).
+def with_next(docs: DataFrame, order: list[str], values: dict[str, str]) -> DataFrame:
+    """Add values of the next row in ``order`` (after the last row: of the first).
 
-    Rows are cut by id into about as many runs as each run has rows, and ``lead``
-    works within a run. The first row of each run is also sent to the run before
-    it, which makes one extra row a run, so texts move once. ``order`` settles ties.
+    Rows are cut into about as many runs as each run has rows, and ``lead`` works
+    within a run. A hash of its ``order`` columns decides whether a row opens a run, so runs are
+    alike in size however the values are spread; only rows alike in all of ``order``
+    never part. The row that opens a run also goes to the run before it,
+    so texts move once.
     """
-    bounds = docs.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
-    low, high, total = bounds[0] or 0, bounds[1] or 0, bounds[2]
-    width = max(1, math.ceil((high - low + 1) * max(256, math.isqrt(total)) / max(total, 1)))
-    run = F.coalesce(F.call_function("div", F.col(id_col) - F.lit(low), F.lit(width).cast("long")), F.lit(-1).cast("long"))
-    heads = docs.groupBy(run.alias("_run")).agg(F.min(id_col).alias("_head"))
-    before = F.lag("_run").over(Window.orderBy("_run"))
-    heads = heads.select("_head", F.coalesce(before, F.max("_run").over(Window.partitionBy())).alias("_to"))
-    heads = written(heads, "runs")
-    own = docs.withColumn("_run", run).withColumn("_extra", F.lit(False))
-    sent = docs.join(F.broadcast(heads), docs[id_col].eqNullSafe(heads["_head"]))
-    sent = sent.select(*docs.columns, F.col("_to").alias("_run"), F.lit(True).alias("_extra"))
-    within = Window.partitionBy("_run").orderBy("_extra", id_col, *order)
-    led = own.union(sent).withColumns({name: F.lead(value).over(within) for value, name in values.items()})
-    return led.where(~F.col("_extra")).drop("_run", "_extra")
+    key = F.struct(*order)
+    rows_per_run = max(256, math.isqrt(docs.count()))
+    opens = F.pmod(F.xxhash64(F.lit("run"), *order), F.lit(rows_per_run)) == 0
+    cuts = docs.agg(F.min(key).alias("_first"), F.collect_set(F.when(opens, key)).alias("_cuts"))
+    # The first row opens run 0 without a cut.
+    cuts = cuts.select("_first", F.array_sort(F.filter("_cuts", lambda c: c != F.col("_first"))).alias("_cuts"))
+    cuts = written(cuts, "runs")
+    last = cuts.select(F.size("_cuts")).first()[0]
+    # A row's run is the number of cuts up to it, found by halving steps.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(last.bit_length() + 1))])
+    run = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) <= F.col("_key"), at + step).otherwise(at)
+    )
+    before = F.when(F.col("_key") == F.col("_first"), F.lit(last)).when(opens, F.col("_run") - 1)
+    # ``cuts`` is a single row.
+    own = docs.withColumn("_key", key).join(F.broadcast(cuts)).withColumn("_run", run).withColumn("_before", before)
+    own = own.drop("_cuts", "_first", "_key")
+    places = F.filter(F.array("_run", "_before"), lambda r: r.isNotNull())
+    placed = own.select(*docs.columns, F.posexplode_outer(places).alias("_extra", "_run"))
+    within = Window.partitionBy("_run").orderBy("_extra", *order)
+    led = placed.withColumns({name: F.lead(value).over(within) for value, name in values.items()})
+    return led.where("_extra = 0").drop("_run", "_extra")
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,12 +102,12 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     follows the last. Returns ``id_col``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next`` (likeness to the edited text
     and to the next document) and ``within_edited`` and ``within_next``
-    (containment). A null text counts as empty. Null ids come first; of rows that
-    repeat an id, the lower text comes first. A lone document follows itself.
+    (containment). A null text counts as empty. Null ids come first; rows that
+    repeat an id follow each other in a fixed order. A lone document follows itself.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col), text.alias("_text")).withColumn("_sketch", sketch(F.col("_text")))
-    rows = with_next(rows, id_col, ["_text"], {"_text": "_next", "_sketch": "_next_sketch"})
+    rows = with_next(rows.withColumn("_tie", F.xxhash64("_text")), [id_col, "_tie"], {"_text": "_next", "_sketch": "_next_sketch"})
     half = F.call_function("div", F.length("_text"), F.lit(2)).cast("int")
     kept = F.substring("_text", F.lit(1), F.length("_text") - half)
     edited = rows.withColumn("_edited", F.concat(kept, F.substring("_next", F.lit(1), half)))
