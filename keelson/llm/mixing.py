@@ -52,6 +52,7 @@ def mix_sources(
     source_col: str = "source",
     smoothing: float = 0.8,
     block_rows: int = 8,
+    max_blocks: int = 2_000_000,
 ) -> DataFrame:
     """A training order in which every source keeps its target weight all along.
 
@@ -63,12 +64,13 @@ def mix_sources(
     weights; a source it leaves out takes no part. Without it, a source
     weighs its row count to the power of ``smoothing``.
 
-    Rows of a source are taken in a fixed shuffled order in blocks of
-    ``block_rows``, and the blocks are laid out by ``fair_order``: the number
+    Rows of a source are taken in a fixed shuffled order in blocks, and the
+    blocks are laid out by ``fair_order``: the number
     of blocks a source has had is always less than one from its share. Each
     slot depends on those before it, so Spark's driver lays out the blocks (a
-    few bytes each) one after another; of the rows only one count per source
-    reaches it. A null source is a source of its own; an empty table gives an
+    few bytes each) one after another. Blocks have ``block_rows`` rows, or as many more as
+    keep a long order at about ``max_blocks`` blocks, so that work has a bound for
+    tables of any size; of the rows only one count per source reaches the driver. A null source is a source of its own; an empty table gives an
     empty order.
     """
     spark = docs.sparkSession
@@ -76,7 +78,10 @@ def mix_sources(
     sizes = {r[0]: r[1] for r in rows.groupBy(source_col).count().collect() if weights is None or weights.get(r[0], 0) > 0}
     kinds = dict(rows.dtypes)
     names = sorted(sizes, key=str)
-    order = fair_order([weights[s] if weights else sizes[s] ** smoothing for s in names], [-(-sizes[s] // block_rows) for s in names])
+    target = [weights[s] if weights else sizes[s] ** smoothing for s in names]
+    length = max((sizes[s] * sum(target) / w for s, w in zip(names, target, strict=True)), default=0)
+    block_rows = max(block_rows, math.ceil(length / max_blocks))
+    order = fair_order(target, [-(-sizes[s] // block_rows) for s in names])
     due = np.bincount(order, minlength=len(names))
     slots = np.argsort(order, kind="stable")
     blocks = np.arange(len(order)) - np.repeat(np.cumsum(due) - due, due)
