@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from keelson.llm.numbering import with_group_number
 from keelson.llm.storage import written
 
-# Runs of word characters and single marks: a stand-in for tokens that no vocabulary is needed for.
-TOKEN_PATTERN = r"\w+|[^\w\s]"
+# Words of any script, single ideographs and single marks: a stand-in for tokens that no vocabulary is needed for.
+TOKEN_PATTERN = r"(?U)[\w&&[^\p{IsIdeographic}]]+|[^\s&&[^\w]]|\p{IsIdeographic}"
 
 
 def pack(demands: np.ndarray, bins: int) -> np.ndarray:
