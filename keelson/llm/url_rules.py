@@ -88,7 +88,8 @@ def judge_urls(
     if redirects is not None:
         moved.append(redirects.select(F.col("source").alias("a"), F.col("target").alias("b")))
     for ends in moved:
-        ends = ends.where("a is not null and b is not null")
+        # Written once: links are used three times, and finding them in HTML is the dear part.
+        ends = written(ends.where("a is not null and b is not null"), "links")
         links = links.union(ends)
         for end in ("a", "b"):
             links = links.union(ends.where(F.col(end).contains("://")).select(end, plain_form(F.col(end))))
