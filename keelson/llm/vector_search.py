@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.best_scores import HIGHEST, LOWEST, best_scores, hold_vectors, whole_vectors
 from keelson.llm.storage import written
 
-BLOCK = "block long, ids binary, vectors binary"
-
-
-def _pack(frame: pd.DataFrame, block: int, width: int) -> pd.DataFrame:
-    vectors = np.zeros((len(frame), width), dtype=np.int64)
-    for row, values in zip(vectors, frame["vector"], strict=True):
-        row[: len(values)] = values
-    ids = frame["id"].to_numpy(dtype=np.int64)
-    return pd.DataFrame({"block": [block], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
-
-
-def _unpack(row, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row.ids, dtype=np.int64), np.frombuffer(row.vectors, dtype=np.int64).reshape(-1, width)
-
 
 def _rotation(vectors: DataFrame, width: int, total: int, sample: int) -> np.ndarray:
     """Orthogonal axes by falling variance, from about ``sample`` vectors.
@@ -39,54 +23,9 @@ def _rotation(vectors: DataFrame, width: int, total: int, sample: int) -> np.nda
     return np.linalg.svd(matrix.T @ matrix)[0]
 
 
-def best_of_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray,
-    floor: np.ndarray, k: int, chunk: int = 512, head: int = 16,
-) -> list[tuple[int, int, int]]:
-    """(place of the query, vector, score) of every vector of the block that can be among a query's ``k`` best.
-
-    Vectors are taken by falling length, ``chunk`` at a time. ``floor`` is a score
-    that each query's ``k``-th best is known to reach. On the rotated axes, the
-    first ``head`` coordinates give a partial sum, and the product of the
-    lengths of what remains bounds the rest of the score; only vectors whose
-    bound reaches the floor get their exact whole score. A query stops as soon
-    as its length times the longest one left is below its floor.
-    """
-    length = np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1))
-    order = np.argsort(-length, kind="stable")
-    ids, vectors, length = ids[order], vectors[order], length[order]
-    turned_q, turned_v = queries @ axes, vectors @ axes
-    rest_q, rest_v = (np.sqrt((x[:, head:] ** 2).sum(axis=1)) for x in (turned_q, turned_v))
-    query_length = np.sqrt((turned_q**2).sum(axis=1))
-    floor = floor.astype(np.float64).copy()
-    best: list[list[tuple[int, int]]] = [[] for _ in query_ids]
-    exact = np.float64 if (query_length.max(initial=0) * length.max(initial=0)) < 2**52 else np.int64
-    for at in range(0, len(ids), chunk):
-        part = slice(at, at + chunk)
-        slack = 1e-9 * query_length * length[at] + 1e-6
-        live = np.flatnonzero(query_length * length[at] + slack >= floor)
-        if not len(live):
-            break
-        bound = turned_q[live, :head] @ turned_v[part, :head].T + np.outer(rest_q[live], rest_v[part])
-        wanted = bound + slack[live, None] >= floor[live, None]
-        columns = np.flatnonzero(wanted.any(axis=0))
-        if not len(columns):
-            continue
-        scores = (queries[live].astype(exact) @ vectors[part][columns].astype(exact).T).astype(np.int64)
-        names = ids[part][columns]
-        for row, q in enumerate(live):
-            good = np.flatnonzero(wanted[row, columns] & (scores[row] >= floor[q]) & (names != query_ids[q]))
-            if len(good):
-                merged = best[q] + [(-int(s), int(v)) for s, v in zip(scores[row, good], names[good], strict=True)]
-                best[q] = sorted(merged)[:k]
-                if len(best[q]) == k:
-                    floor[q] = max(floor[q], -best[q][-1][0])
-    return [(q, v, -s) for q, found in enumerate(best) for s, v in found]
-
-
 def top_inner_products(
     vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", every: int = 100, k: int = 10,
-    scale: int = 1024, block_rows: int = 4096, query_rows: int = 1024, sample: int = 10_000,
+    scale: int = 1024, block_rows: int = 4096, query_rows: int = 262_144, sample: int = 10_000,
 ) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query, exactly.
 
@@ -95,84 +34,22 @@ def top_inner_products(
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id. Fewer than ``k`` candidates give fewer rows.
 
-    Vectors are dealt by falling length into blocks of about ``block_rows``. The
-    longest block is searched first and gives each query a floor for its
-    ``k``-th best score; then blocks of queries meet the blocks whose longest
-    vector can still reach a floor, and each meeting prunes by ``best_of_block``. A task holds one block of each, a
-    block pair returns at most ``k`` rows a query, and nothing is collected but
-    the ``sample`` vectors that fit the rotation, which has no say in the result.
+    Vectors are dealt by falling length into spans of ``block_rows`` or more. The
+    longest are searched first and give each query a floor for its ``k``-th best
+    score; a span, or what is left of one, is skipped where the product of lengths stays below the floor.
+    Nothing is collected but the ``sample`` vectors that fit the rotation, which has no say in the result.
 
     Rows without id, and vectors that are null or hold a null or non-finite
     component, take no part. A shorter vector counts as padded with zeros. Rows
     that repeat an id are separate candidates and separate queries, none a
     candidate for another of its id. An empty table gives an empty result.
     """
-    spark = vectors.sparkSession
-    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    clean = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
-    clean = clean.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector"))
-    squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    clean = written(clean.withColumn("length", F.sqrt(squares)), "vectors")
-    total, width = clean.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    result = "query long, query_id long, vec_id long, score long"
-    if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    width = max(width, 1)
-    axes = _rotation(clean, width, total, sample)
-
-    def pack_sorted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), block_rows):
-                part = frame.iloc[at : at + block_rows]
-                yield _pack(part, int(part["number"].iloc[0]), width).assign(longest=[part["length"].max()])
-
-    count = -(-total // block_rows)
-    ranged = clean.repartitionByRange(count, F.col("length").desc(), "id").sortWithinPartitions(F.col("length").desc(), "id")
-    numbered = ranged.withColumn("number", F.monotonically_increasing_id())
-    blocks = written(numbered.mapInPandas(pack_sorted, f"{BLOCK}, longest double"), "blocks")
-    groups = -(-total // (every * query_rows))
-    asked = clean.where(F.col("id") % every == 0).withColumn("query", F.monotonically_increasing_id())
-    asked = written(asked.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups))), "asked")
-
-    def pack_queries(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return _pack(frame, int(key[0]), width).assign(queries=[frame["query"].to_numpy(dtype=np.int64).tobytes()])
-
-    query_blocks = written(asked.groupBy("group").applyInPandas(pack_queries, f"{BLOCK}, queries binary"), "queries").select(
-        F.col("block").alias("group"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "queries"
-    )
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                ids, held = _unpack(row, width)
-                query_ids, queries = np.frombuffer(row.q_ids, dtype=np.int64), np.frombuffer(row.queries, dtype=np.int64)
-                vectors = np.frombuffer(row.q_vectors, dtype=np.int64).reshape(-1, width)
-                known = dict(row.floors) if row.floors is not None else {}
-                floor = np.array([known.get(int(q), -np.inf) for q in queries], dtype=np.float64)
-                found = [(queries[q], query_ids[q], v, s) for q, v, s in best_of_block(query_ids, vectors, ids, held, axes, floor, k)]
-                yield pd.DataFrame(found, columns=["query", "query_id", "vec_id", "score"], dtype="int64")
-
-    spans = sorted(((r["longest"], r["block"]) for r in blocks.select("block", "longest").collect()), reverse=True)
-
-    def meet(asked: DataFrame, among: list[tuple[float, int]]) -> DataFrame:
-        # Blocks of queries, the smaller side, are sent to the blocks of vectors that are long enough for one of them.
-        lengths, names = F.lit([n for n, _ in among]).cast("array<double>"), F.lit([b for _, b in among]).cast("array<long>")
-        reached = F.size(F.filter(lengths, lambda n: n * (1 + 1e-9) >= F.col("least")))
-        sent = asked.withColumn("block", F.explode(F.slice(names, F.lit(1), reached)))
-        return sent.join(blocks, "block").repartition(max(1, min(len(among) * groups, 100_000)), "block", "group").mapInPandas(search, result)
-
-    first = [span for span in spans if span[1] == spans[0][1]]
-    unknown = {"floors": F.lit(None).cast("map<long,long>"), "least": F.lit(float("-inf"))}
-    top = written(meet(query_blocks.withColumns(unknown), first), "first")
-    floors = top.groupBy("query").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= k)
-    # The shortest vector that can reach a query's floor has the length floor / length of the query.
-    needed = F.when(F.col("length") > 0, F.col("floor") / F.col("length")).when(F.col("floor") > 0, float("inf"))
-    by_group = asked.select("query", "group", "length").join(floors, "query", "left").groupBy("group").agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("floor").isNotNull(), F.struct("query", "floor")))).alias("floors"),
-        F.min(F.coalesce(needed, F.lit(float("-inf")))).alias("least"),
-    )
-    others = meet(query_blocks.join(by_group, "group"), [span for span in spans if span not in first])
-    best = Window.partitionBy("query").orderBy(F.col("score").desc(), "vec_id")
-    ranked = top.union(others).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    clean = whole_vectors(vectors, id_col, vector_col, scale)
+    held = hold_vectors(clean, block_rows)
+    if held is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    limits = {"floors": F.array(F.lit(LOWEST)), "caps": F.array(F.lit(HIGHEST))}
+    asked = written(clean.where(F.col("id") % every == 0).withColumn("query", F.monotonically_increasing_id()), "queries")
+    axes = _rotation(clean, held.width, held.total, sample)
+    best = best_scores(asked.withColumns(limits), held, k, asked_rows=query_rows, axes=axes)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 from keelson.llm.url_rules import judge_urls
 from keelson.llm.vector_search import top_inner_products
@@ -47,6 +48,13 @@ def test_search_reaches_every_block(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_search_needs_no_more_tasks_for_more_vectors(spark):
+    for n in (700, 2800):
+        rows = spark.range(n).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding")
+        plan = top_inner_products(rows, block_rows=1)._jdf.queryExecution().toString()
+        assert 0 < max(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan))) < 150
+
+
 def test_search_on_few_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert top_inner_products(spark.createDataFrame([], schema)).count() == 0
