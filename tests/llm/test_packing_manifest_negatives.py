@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -162,3 +163,18 @@ def test_hard_negatives_match_all_pairs(spark):
     assert got == negatives_by_hand(rows) and len(got) > 50
     assert hard_negatives(table.limit(0)).count() == 0
     assert hard_negatives(table.where("vec_id in (1, 3)")).count() == 0
+
+
+def test_anchors_need_no_more_tasks_for_more_vectors(spark):
+    for n in (700, 2800):
+        rows = spark.range(n).selectExpr("id AS vec_id", "array(sin(id), cos(id)) AS embedding", "id % 3 AS label")
+        plan = hard_negatives(rows, block_rows=1)._jdf.queryExecution().toString()
+        assert 0 < max(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan))) < 150
+
+
+def test_negatives_of_vectors_beyond_floating_point(spark):
+    rows = [(i, [float(i % 7 + 1), float(i % 5 - 2)], i % 3) for i in range(120)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    columns = ("anchor_id", "positive_id", "rank", "negative_id")
+    small, large = (sorted(map(tuple, hard_negatives(table, scale=s).select(*columns).collect())) for s in (1, 2**25))
+    assert small == large and small
