@@ -30,6 +30,7 @@ from keelson.operators import (
     top_key_by_count,
     with_neighbours,
 )
+from keelson.operators.joins import tasks_for
 from keelson.operators.sequence import with_rank, with_running_total
 from keelson.sources import job_folder, materialize, read_table
 from keelson.sources.sinks import write_table
@@ -565,23 +566,28 @@ def product_companions(spark: SparkSession, base_dir: str, companions: int = 5)
     """For each product, the other products most often bought in the same order, with their lift.
 
     Lift compares the orders that hold both with those expected if the two were bought
-    independently. Each pair of an order is met once, from its smaller id, and counted before the
-    shuffle; an order holds few different products, so pairs stay in proportion to lines.
+    independently. Each pair of an order is met once, from its smaller id; an order holds few
+    different products, so pairs stay in proportion to lines, and so does the number of tasks.
     """
     lines = read_table(spark, base_dir, "order_lines").select("order_id", "product_id")
     products = read_table(spark, base_dir, "products").select("product_id")
     orders = read_table(spark, base_dir, "shop_orders").select("order_id")
-    baskets = lines.join(products, "product_id", "left_semi").join(orders, "order_id", "left_semi").distinct()
-    baskets = materialize(baskets)
+    # A file of a few columns holds very many rows, so lines are dealt out before any are grouped.
+    tasks = tasks_for(lines)
+    lines, orders = lines.repartition(tasks, "order_id"), orders.repartition(tasks, "order_id")
+    baskets = lines.join(orders, "order_id", "left_semi").distinct().join(products, "product_id", "left_semi")
+    baskets = materialize(baskets.select("order_id", "product_id"))
     total = baskets.select("order_id").distinct().count()
     held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
 
     other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
-    pairs = baskets.join(other, "order_id").where("product_id < companion_id")
+    pairs = baskets.repartition(tasks, "order_id").join(other.repartition(tasks, "order_id"), "order_id").where("product_id < companion_id")
+    pairs = pairs.repartition(2 * tasks, "product_id", "companion_id")
     pairs = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
     turned = pairs.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "orders_together")
     best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id")
-    ranked = pairs.union(turned).withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= companions)
+    both_ways = pairs.union(turned).repartition(2 * tasks, "product_id")
+    ranked = both_ways.withColumn("companion_rank", F.row_number().over(best)).where(F.col("companion_rank") <= companions)
     both = ranked.join(held, "product_id").join(
         held.select(F.col("product_id").alias("companion_id"), F.col("held").alias("companion_held")), "companion_id"
     )
