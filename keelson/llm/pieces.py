@@ -302,14 +302,14 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     """Segment every whole text by the model file ``model`` (a path that Spark's driver reads).
 
     Returns ``id_col``, ``pieces`` (ids of the best segmentation), ``n_pieces``, ``scores``
-    (log-probabilities of the ``best`` segmentations, best first) and ``restored``
-    (decoding gives the text back). A null or empty text has no pieces, one
+    (log-probabilities of the ``best`` segmentations, best first), ``restored``
+    (decoding each of them gives the text back) and ``others`` (ids of the segmentations after the best one). A null or empty text has no pieces, one
     score of 0 and is restored. A text that itself holds the blank sign of the
     model decodes to blanks there and is not. Rows are independent.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel.from_file(model, best))
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
-    made = T.StructType.fromDDL("pieces array<int>, n_pieces int, scores array<double>, restored boolean")
+    made = T.StructType.fromDDL("pieces array<int>, n_pieces int, scores array<double>, restored boolean, others array<array<int>>")
     result = T.StructType([rows.schema[0], *made])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,8 +324,9 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
                     sizes = np.array([len(x) for x in ids], dtype=np.int32)
                     pieces = pa.ListArray.from_arrays(np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32)), np.concatenate(ids))
                     scores = pa.array([[way.score for way in ways] for ways in found], pa.list_(pa.float64()))
-                    restored = pa.array([shared.value.decode(x) == (text or "") for x, text in zip(ids, texts, strict=True)])
-                    yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(sizes), scores, restored], result.names)
+                    restored = pa.array([all(shared.value.decode(way.ids) == (text or "") for way in ways) for ways, text in zip(found, texts, strict=True)])
+                    others = pa.array([[way.ids for way in ways[1:]] for ways in found], pa.list_(pa.list_(pa.int32())))
+                    yield pa.RecordBatch.from_arrays([part.column(0), pieces, pa.array(sizes), scores, restored, others], result.names)
         finally:
             gc.enable()
             hand_back_memory()

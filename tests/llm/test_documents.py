@@ -233,6 +233,14 @@ def test_three_segmentations_are_scored(spark):
     assert np.allclose(scores, [way.score for way in PieceModel.from_file(path, 5).encode(text)[:3]]) and len(scores) == 3
 
 
+def test_every_segmentation_is_returned(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = "rain fell over old stone roofs"
+    row = encode_pieces(table(spark, [(1, text, "a")]), path).first()
+    ways = [way.ids.tolist() for way in PieceModel.from_file(path).encode(text)]
+    assert [row.pieces, *row.others] == ways and len(ways) == 3 and row.restored
+
+
 def test_fingerprints_follow_the_edit(spark, none):
     rows = [(i, t, s) for i, t, s in odd_rows() if i is not None and i != 150]
     got = {r.doc_id: r for r in fingerprint_documents(table(spark, rows).repartition(3)).collect()}
