@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.operators import MaintenanceError, Reference, TableRules, change_keys, load_checked, loop_members, subtree_totals
+from keelson.operators import joins, loading
 from keelson.plans import api, clinical, upkeep
 from keelson.sources import published
 from keelson.sources.published import publish, read_published, write_part
@@ -88,6 +89,57 @@ def test_a_rejected_row_rejects_all_that_refer_to_it(spark):
     assert broken[1, 11] == ["unique order_id, product_id"]
 
 
+def load_by_hand(parents, rows):
+    """The accepted (id, at) of ``rows`` and the number of rows, where the newest row of an id counts if its parent is known."""
+    newest = {i: max(at for j, at, _ in rows if j == i) for i, _, _ in rows}
+    parent = {(i, at): p for i, at, p in rows}
+    return sorted((i, at) for i, at in newest.items() if i is not None and parent[i, at] in (None, *parents)), len(rows)
+
+
+def test_one_row_of_a_crowded_key_is_accepted(spark):
+    rng = random.Random(3)
+    rows = [(1, at, 5) for at in range(150)] + [(None, at, 5) for at in range(60)] + [(i, 0, rng.choice([None, 5, 6, 7])) for i in range(2, 80)]
+    rows += [(i, 1, rng.choice([None, 5, 6, 7])) for i in range(2, 80, 3)]
+    rng.shuffle(rows)
+    given = {"parents": spark.createDataFrame([(5,), (6,)], "id long"), "rows": spark.createDataFrame(rows, "id long, at long, parent long").repartition(5)}
+    rules = {"parents": TableRules(("id",)), "rows": TableRules(("id",), newest="at")}
+    for rows_per_task in (20, 1000):
+        loaded = load_checked(given, rules, [Reference("rows", "parent", "parents", "id")], lambda _, df: df.localCheckpoint(), rows_per_task=rows_per_task)["rows"]
+        assert (sorted((r.id, r.at) for r in loaded.where(F.size("broken_rules") == 0).collect()), loaded.count()) == load_by_hand([5, 6], rows)
+
+
+def times_moved(node, column):
+    """How often the plan at ``node`` deals out rows that hold ``column``."""
+    below = node.children()
+    moved = node.getClass().getSimpleName() == "ShuffleExchangeExec" and f"{column}#" in node.output().toString()
+    return moved + sum(times_moved(below.apply(i), column) for i in range(below.size()))
+
+
+def test_a_loaded_table_is_moved_once(spark, monkeypatch):
+    """Also where neither the repeated keys nor the parents are few enough to be sent to every task."""
+    for module in (joins, loading):
+        monkeypatch.setattr(module, "broadcast_if_small", lambda small, max_rows=0: joins.materialize(small))
+    monkeypatch.setattr(loading, "tasks_for", lambda *_: 5, raising=False)
+    moved = {}
+
+    def write(name, rows):
+        moved[name] = times_moved(rows._jdf.queryExecution().executedPlan().initialPlan(), "note")
+        return rows.localCheckpoint()
+
+    lines = spark.range(400).select((F.col("id") % 150).alias("order_id"), (F.col("id") % 7).alias("product_id"), F.col("id").cast("string").alias("note"))
+    given = {"orders": spark.range(1, 140).withColumnRenamed("id", "order_id"), "lines": lines.localCheckpoint()}
+    rules = {"orders": TableRules(("order_id",)), "lines": TableRules(("order_id", "product_id"))}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loaded = load_checked(given, rules, [Reference("lines", "order_id", "orders", "order_id")], write)["lines"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    pairs = {(i % 150, i % 7) for i in range(400)}
+    assert loaded.where(F.size("broken_rules") == 0).count() == sum(1 <= o < 140 for o, _ in pairs)
+    assert moved["lines"] == 1
+
+
 def test_references_in_a_loop_are_refused(spark):
     df = spark.createDataFrame([(1, 1)], "id long, other long")
     refs = [Reference("a", "other", "b", "id"), Reference("b", "other", "a", "id")]
